@@ -8,8 +8,13 @@ work on DataFrames and can be composed freely.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerflow.operators import annotations, balances, categories, digest, reports
+from ledgerflow.operators import annotations, balances, categories, digest, matching, normalise, reports
+from ledgerflow.plans import importing
+from ledgerflow.plans.store import LedgerStore
+from ledgerflow.schema import INCOMING_COLUMNS
+from ledgerflow.session import new_run_dir
 from ledgerflow.sources.tables import read_ledger, read_table, table_path
 
 AS_OF = "2026-06-30"
@@ -141,3 +146,76 @@ def apply_annotations(spark: SparkSession, root: str) -> DataFrame:
 def upsert_cash_entries(spark: SparkSession, root: str) -> DataFrame:
     """The ledger after inserting or replacing hand-entered cash rows."""
     return annotations.upsert_cash_entries(_ledger(spark, root), read_table(spark, root, "cash_rows"))
+
+
+# Import and duplicate matching ---------------------------------------------------
+
+def _incoming(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "incoming_entries")
+
+
+def _batch(spark: SparkSession, root: str) -> DataFrame:
+    return normalise.prepared_batch(_incoming(spark, root))
+
+
+def _aliases(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "bank_aliases")
+
+
+def normalise_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Incoming entries in the stored ledger form, one row per input row."""
+    return normalise.normalise_entries(_incoming(spark, root))
+
+
+def duplicate_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of deliveries and stored entries found by exact keys."""
+    return matching.candidate_pairs(_batch(spark, root), _ledger(spark, root))
+
+
+def match_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every candidate pair with its duplicate rule code."""
+    return matching.judged_pairs(_batch(spark, root), _ledger(spark, root), _aliases(spark, root))
+
+
+def new_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries that match no stored entry."""
+    return matching.new_entries(_batch(spark, root), _ledger(spark, root), _aliases(spark, root)).select(
+        *INCOMING_COLUMNS)
+
+
+def dedupe_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries kept by the in-batch, arrival-ordered rule."""
+    return matching.dedupe_batch(_batch(spark, root), _aliases(spark, root)).select(*INCOMING_COLUMNS)
+
+
+def import_audit(spark: SparkSession, root: str) -> DataFrame:
+    """One verdict per delivery for a real import."""
+    return matching.import_audit(_batch(spark, root), _ledger(spark, root), _aliases(spark, root))
+
+
+def dry_run_audit(spark: SparkSession, root: str) -> DataFrame:
+    """One verdict per delivery against the stored ledger only."""
+    return matching.import_audit(_batch(spark, root), _ledger(spark, root), _aliases(spark, root), dry_run=True)
+
+
+def lookback_refresh(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 90) -> DataFrame:
+    """Bookings of a download re-reading the last ``days`` days not yet stored."""
+    since = F.date_sub(F.lit(as_of).cast("date"), days)
+    recent = _incoming(spark, root).filter(F.col("booking_date") >= since)
+    batch = normalise.prepared_batch(recent)
+    return matching.surviving_entries(batch, _ledger(spark, root), _aliases(spark, root)).select(*INCOMING_COLUMNS)
+
+
+def possible_double_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings delivered more than once inside one file."""
+    return matching.possible_double_payments(_batch(spark, root))
+
+
+def append_new_entries(spark: SparkSession, root: str, store_location: str | None = None) -> DataFrame:
+    """Import the download batch into a ledger store over the stored ledger.
+
+    Without a location a fresh store is made in the session's work folder, so
+    each call shows what one import appends."""
+    location = store_location or new_run_dir(spark, "ledger-store")
+    store = LedgerStore(spark, location, base=[table_path(root, "ledger_entries")])
+    return importing.append_new_entries(_incoming(spark, root), store, _aliases(spark, root))

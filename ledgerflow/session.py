@@ -73,3 +73,27 @@ def is_local_path(path: str) -> bool:
 def ensure_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (pandas UDFs).
+
+    Zips the installed package once per Spark context and adds it with
+    ``addPyFile``, as a deployment would with ``--py-files``.
+    """
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="ledgerflow-pkg-")
+    archive = shutil.make_archive(os.path.join(folder, "ledgerflow"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="ledgerflow")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
