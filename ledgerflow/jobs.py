@@ -15,6 +15,7 @@ from ledgerflow.plans import importing
 from ledgerflow.plans.store import LedgerStore
 from ledgerflow.schema import INCOMING_COLUMNS
 from ledgerflow.session import new_run_dir
+from ledgerflow.sources import delimited, statements
 from ledgerflow.sources.tables import read_ledger, read_table, table_path
 
 AS_OF = "2026-06-30"
@@ -219,3 +220,40 @@ def append_new_entries(spark: SparkSession, root: str, store_location: str | Non
     location = store_location or new_run_dir(spark, "ledger-store")
     store = LedgerStore(spark, location, base=[table_path(root, "ledger_entries")])
     return importing.append_new_entries(_incoming(spark, root), store, _aliases(spark, root))
+
+
+# Statement files ---------------------------------------------------------------------
+
+def _files(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "statement_files")
+
+
+def decode_statement_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivered file as Unicode text, with a UTF-8 validity flag."""
+    return statements.decode_statement_files(_files(spark, root))
+
+
+def read_statement_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered non-empty lines of the line-based statement files."""
+    return statements.read_statement_lines(_files(spark, root)).select(
+        "source_file", "inbox_format", "line_no", "line")
+
+
+def ingest_bank_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Bank CSV files as entries (bookings and statement balances)."""
+    return delimited.ingest_bank_csv(_files(spark, root))[0]
+
+
+def ingest_aqmoney_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Quoted ';' export files as booking entries."""
+    return delimited.ingest_aqmoney_csv(_files(spark, root))[0]
+
+
+def ingest_transaction_export(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction export files as booking entries, leaked markers repaired."""
+    return delimited.ingest_transaction_export(_files(spark, root))[0]
+
+
+def ingest_balance_export(spark: SparkSession, root: str) -> DataFrame:
+    """Balance export files as closing-balance entries."""
+    return delimited.ingest_balance_export(_files(spark, root))[0]
