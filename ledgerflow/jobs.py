@@ -15,7 +15,7 @@ from ledgerflow.plans import importing
 from ledgerflow.plans.store import LedgerStore
 from ledgerflow.schema import INCOMING_COLUMNS
 from ledgerflow.session import new_run_dir
-from ledgerflow.sources import delimited, statements
+from ledgerflow.sources import delimited, nested, statements
 from ledgerflow.sources.tables import read_ledger, read_table, table_path
 
 AS_OF = "2026-06-30"
@@ -257,3 +257,25 @@ def ingest_transaction_export(spark: SparkSession, root: str) -> DataFrame:
 def ingest_balance_export(spark: SparkSession, root: str) -> DataFrame:
     """Balance export files as closing-balance entries."""
     return delimited.ingest_balance_export(_files(spark, root))[0]
+
+
+def ingest_account_context(spark: SparkSession, root: str) -> DataFrame:
+    """Nested download contexts as booking and closing entries."""
+    return nested.ingest_account_context(read_table(spark, root, "account_contexts"))
+
+
+def legacy_booking_values(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy booking rows as entry values (dates, amounts, identifiers)."""
+    return nested.legacy_booking_values(read_table(spark, root, "legacy_bookings"))
+
+
+def legacy_text_purposes(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy text lines as purpose lines, currency and counterparty."""
+    return nested.legacy_text_purposes(read_table(spark, root, "legacy_bookings"),
+                                       read_table(spark, root, "legacy_text_lines"))
+
+
+def ingest_legacy_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy bookings and their text lines as normalised entries."""
+    return nested.ingest_legacy_tables(read_table(spark, root, "legacy_bookings"),
+                                       read_table(spark, root, "legacy_text_lines"))
