@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import annotations, balances, categories, digest, matching, normalise, reports
-from ledgerflow.plans import importing
+from ledgerflow.plans import importing, inbox
 from ledgerflow.plans.store import LedgerStore
 from ledgerflow.schema import INCOMING_COLUMNS
-from ledgerflow.session import new_run_dir
-from ledgerflow.sources import delimited, nested, statements
+from ledgerflow.session import materialise, new_run_dir
+from ledgerflow.sources import delimited, mt940, nested, statements
 from ledgerflow.sources.tables import read_ledger, read_table, table_path
 
 AS_OF = "2026-06-30"
@@ -156,7 +156,7 @@ def _incoming(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _batch(spark: SparkSession, root: str) -> DataFrame:
-    return normalise.prepared_batch(_incoming(spark, root))
+    return materialise(normalise.prepared_batch(_incoming(spark, root)))
 
 
 def _aliases(spark: SparkSession, root: str) -> DataFrame:
@@ -203,7 +203,7 @@ def lookback_refresh(spark: SparkSession, root: str, as_of: str = AS_OF, days: i
     """Bookings of a download re-reading the last ``days`` days not yet stored."""
     since = F.date_sub(F.lit(as_of).cast("date"), days)
     recent = _incoming(spark, root).filter(F.col("booking_date") >= since)
-    batch = normalise.prepared_batch(recent)
+    batch = materialise(normalise.prepared_batch(recent))
     return matching.surviving_entries(batch, _ledger(spark, root), _aliases(spark, root)).select(*INCOMING_COLUMNS)
 
 
@@ -279,3 +279,37 @@ def ingest_legacy_tables(spark: SparkSession, root: str) -> DataFrame:
     """Legacy bookings and their text lines as normalised entries."""
     return nested.ingest_legacy_tables(read_table(spark, root, "legacy_bookings"),
                                        read_table(spark, root, "legacy_text_lines"))
+
+
+def mt940_records(spark: SparkSession, root: str) -> DataFrame:
+    """Tagged records of MT940 files with their account."""
+    return mt940.mt940_records(_files(spark, root)).drop("arrived_at")
+
+
+def mt940_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Opening, closing and interim balances of MT940 files."""
+    return mt940.mt940_balances(_files(spark, root))
+
+
+def ingest_mt940(spark: SparkSession, root: str) -> DataFrame:
+    """MT940 files as balance and booking entries."""
+    return mt940.ingest_mt940(_files(spark, root))[0]
+
+
+def quarantine_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Every unreadable statement record with file, position and reason."""
+    return inbox.quarantine_rejects(_files(spark, root))
+
+
+def inbox_file_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered file: loaded or failed, entries and rejects."""
+    return inbox.file_status(_files(spark, root))
+
+
+def inbox_import(spark: SparkSession, root: str, store_location: str | None = None) -> DataFrame:
+    """Drain the inbox into a ledger store over the stored ledger; returns
+    the appended rows."""
+    location = store_location or new_run_dir(spark, "ledger-store")
+    store = LedgerStore(spark, location, base=[table_path(root, "ledger_entries")])
+    return inbox.import_inbox(_files(spark, root), read_table(spark, root, "account_contexts"), store,
+                              _aliases(spark, root))

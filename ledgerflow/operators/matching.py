@@ -170,37 +170,45 @@ FOLD_SCHEMA = T.StructType([
 ])
 
 
-def _fold_block(aliases: set):
-    """Walk one block in arrival order; keep a row unless it matches an
-    earlier kept row (the later row is the new one; its value date is probed).
-    Reports the earliest kept row each dropped row matches."""
+def _fold_partitions(aliases: set):
+    """Walk rows sorted by block and arrival; within a block keep a row
+    unless it matches an earlier kept row (the later row is the new one; its
+    value date is probed). Dropped rows report the earliest kept row they
+    match. Only the kept rows of the current block are held in memory."""
     def clean(v):
         return None if v is None or v is pd.NaT or (isinstance(v, float) and pd.isna(v)) else v
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(ARRIVAL_ORDER, kind="mergesort").reset_index(drop=True)
-        rows = [{k: clean(v) for k, v in r.items()} for r in pdf.to_dict("records")]
+    columns = [f.name for f in FOLD_SCHEMA.fields]
+
+    def run(batches):
+        block = None
         kept_on: dict = {}
-        out = []
-        for i, r in enumerate(rows):
-            dates = [r["booking_date"]]
-            if r["value_date"] is not None and r["value_date"] != r["booking_date"]:
-                dates.append(r["value_date"])
-            candidates = sorted(j for d in dates for j in kept_on.get(d, ()))
-            hit = None
-            for j in candidates:
-                code = rule_code_py(r, rows[j], aliases)
-                if code in DUPLICATE_CODES:
-                    hit = (j, code)
-                    break
-            if hit is None:
-                kept_on.setdefault(r["booking_date"], []).append(i)
-                out.append((r["source_file"], r["source_pos"], True, None, None, 0))
-            else:
-                k = rows[hit[0]]
-                out.append((r["source_file"], r["source_pos"], False, k["source_file"], k["source_pos"], hit[1]))
-        return pd.DataFrame(out, columns=[f.name for f in FOLD_SCHEMA.fields])
-    return fold
+        for pdf in batches:
+            out = []
+            for r in pdf.to_dict("records"):
+                r = {k: clean(v) for k, v in r.items()}
+                key = (r["account_no"], r["entry_type"], r["amount"])
+                if key != block:
+                    block, kept_on = key, {}
+                dates = [r["booking_date"]]
+                if r["value_date"] is not None and r["value_date"] != r["booking_date"]:
+                    dates.append(r["value_date"])
+                candidates = sorted((k for d in dates for k in kept_on.get(d, ())), key=lambda k: k["_order"])
+                hit = None
+                for k in candidates:
+                    code = rule_code_py(r, k, aliases)
+                    if code in DUPLICATE_CODES:
+                        hit = (k, code)
+                        break
+                if hit is None:
+                    r["_order"] = (r["arrived_at"], r["source_file"], r["source_pos"])
+                    kept_on.setdefault(r["booking_date"], []).append(r)
+                    out.append((r["source_file"], r["source_pos"], True, None, None, 0))
+                else:
+                    k = hit[0]
+                    out.append((r["source_file"], r["source_pos"], False, k["source_file"], k["source_pos"], hit[1]))
+            yield pd.DataFrame(out, columns=columns)
+    return run
 
 
 def _alias_set(aliases: DataFrame) -> set:
@@ -224,8 +232,9 @@ def batch_fold(batch: DataFrame, aliases: DataFrame) -> DataFrame:
     2. A first member with no earlier row in its block on its booking or
        value date cannot be blocked; blocks where every row is like that are
        kept without folding.
-    3. Remaining blocks (account, type, amount) are folded in arrival order,
-       one block per task, carrying only the compared fields.
+    3. Remaining rows are hash-partitioned by block (account, type, amount),
+       sorted by block and arrival inside each partition and folded in one
+       streaming pass per partition, carrying only the compared fields.
     """
     rows = with_match_fields(batch).withColumn("arrival", arrival_struct())
     cls = BLOCK + MATCH_FIELDS + ["value_date"]
@@ -247,7 +256,8 @@ def batch_fold(batch: DataFrame, aliases: DataFrame) -> DataFrame:
     to_fold = reps.join(busy_blocks, BLOCK, "left_semi").select(
         *BLOCK, *ARRIVAL_ORDER, "value_date", *MATCH_FIELDS)
     ship_package(batch.sparkSession)
-    folded = to_fold.groupBy(*BLOCK).applyInPandas(_fold_block(_alias_set(aliases)), FOLD_SCHEMA)
+    ordered = to_fold.repartition(*BLOCK).sortWithinPartitions(*BLOCK, *ARRIVAL_ORDER)
+    folded = ordered.mapInPandas(_fold_partitions(_alias_set(aliases)), FOLD_SCHEMA)
     simple = reps.join(busy_blocks, BLOCK, "left_anti").select(
         *DELIVERY_KEY, F.lit(True).alias("kept"), F.lit(None).cast("string").alias("matched_source_file"),
         F.lit(None).cast("bigint").alias("matched_source_pos"), F.lit(0).alias("rule_code"))

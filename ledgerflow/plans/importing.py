@@ -9,6 +9,7 @@ from ledgerflow.operators.ids import assign_ids
 from ledgerflow.operators.matching import surviving_entries
 from ledgerflow.operators.normalise import prepared_batch
 from ledgerflow.plans.store import LedgerStore
+from ledgerflow.session import materialise
 from ledgerflow.schema import ANNOTATION_FIELDS, ARRIVAL_ORDER, LEDGER_COLUMNS
 
 
@@ -24,7 +25,7 @@ def to_ledger_rows(entries: DataFrame, first_id: int) -> DataFrame:
 
 def plan_append(incoming: DataFrame, ledger: DataFrame, aliases: DataFrame, first_id: int) -> DataFrame:
     """The rows an import would append, without writing them."""
-    batch = prepared_batch(incoming)
+    batch = materialise(prepared_batch(incoming))
     return to_ledger_rows(surviving_entries(batch, ledger, aliases), first_id)
 
 

@@ -97,3 +97,11 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(package_dir), base_dir="ledgerflow")
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def materialise(df):
+    """Cut lineage: write the frame once to the shared checkpoint folder so
+    later actions read it back instead of recomputing it (and a lost executor
+    does not replay the whole chain)."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
