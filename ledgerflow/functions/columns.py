@@ -88,13 +88,13 @@ def day_number(c) -> Column:
 
 def amount_text(c) -> Column:
     """Two decimals, leading minus when negative, no grouping."""
-    return F.format_number(col(c).cast("decimal(21,2)"), "0.00")
+    return col(c).cast("decimal(21,2)").cast("string")
 
 
 def signed_amount_text(c) -> Column:
     """Two decimals with the sign always shown: +12.50, -3.00."""
     v = col(c).cast("decimal(21,2)")
-    return F.concat(F.when(v < 0, F.lit("-")).otherwise(F.lit("+")), F.format_number(F.abs(v), "0.00"))
+    return F.concat(F.when(v < 0, F.lit("-")).otherwise(F.lit("+")), F.abs(v).cast("string"))
 
 
 def pad_left(c, width: int, fill: str = " ") -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import annotations, balances, categories, digest, matching, normalise, reports
+from ledgerflow.operators import annotations, balances, categories, digest, export, matching, normalise, reports
 from ledgerflow.plans import importing, inbox
 from ledgerflow.plans.store import LedgerStore
 from ledgerflow.schema import INCOMING_COLUMNS
@@ -313,3 +313,26 @@ def inbox_import(spark: SparkSession, root: str, store_location: str | None = No
     store = LedgerStore(spark, location, base=[table_path(root, "ledger_entries")])
     return inbox.import_inbox(_files(spark, root), read_table(spark, root, "account_contexts"), store,
                               _aliases(spark, root))
+
+
+# Exports -------------------------------------------------------------------------------
+
+def _rendered(spark: SparkSession, root: str, render, column: str, label: str) -> DataFrame:
+    out = render(_batch(spark, root))
+    export.write_text(out, column, new_run_dir(spark, label))
+    return out
+
+
+def export_text_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Incoming entries as the readable listing, also written as text files."""
+    return _rendered(spark, root, export.text_blocks, "block", "export-text")
+
+
+def export_fixed_width(spark: SparkSession, root: str) -> DataFrame:
+    """Incoming entries as fixed-width lines, also written as text files."""
+    return _rendered(spark, root, export.fixed_width_lines, "line", "export-fixed")
+
+
+def export_sql_script(spark: SparkSession, root: str, table: str = "ledger") -> DataFrame:
+    """Incoming entries as an SQL insert script, also written as a text file."""
+    return _rendered(spark, root, lambda b: export.sql_script(b, table), "stmt", "export-sql")
