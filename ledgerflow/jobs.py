@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import annotations, balances, categories, digest, export, matching, normalise, reports
-from ledgerflow.plans import importing, inbox
+from ledgerflow.plans import importing, inbox, setup
 from ledgerflow.plans.store import LedgerStore
-from ledgerflow.schema import INCOMING_COLUMNS
+from ledgerflow.schema import INCOMING_COLUMNS, LEDGER_SCHEMA
+from ledgerflow.streaming import jobs as streams
 from ledgerflow.session import materialise, new_run_dir
 from ledgerflow.sources import delimited, mt940, nested, statements
 from ledgerflow.sources.tables import read_ledger, read_table, table_path
@@ -336,3 +337,53 @@ def export_fixed_width(spark: SparkSession, root: str) -> DataFrame:
 def export_sql_script(spark: SparkSession, root: str, table: str = "ledger") -> DataFrame:
     """Incoming entries as an SQL insert script, also written as a text file."""
     return _rendered(spark, root, lambda b: export.sql_script(b, table), "stmt", "export-sql")
+
+
+# Setup, scheduled run and streams ----------------------------------------------------
+
+def _store(spark: SparkSession, root: str) -> LedgerStore:
+    return LedgerStore(spark, new_run_dir(spark, "ledger-store"), base=[table_path(root, "ledger_entries")])
+
+
+def ledger_setup(spark: SparkSession, root: str, name: str = "ledger") -> DataFrame:
+    """Register the ledger and its four report views; rows per view."""
+    return setup.setup_summary(spark, setup.create_ledger(spark, _store(spark, root), name))
+
+
+def scheduled_run(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """The periodic run: setup, lookback import, inbox import, digests."""
+    return setup.scheduled_run(
+        spark, _store(spark, root), _incoming(spark, root), _files(spark, root),
+        read_table(spark, root, "account_contexts"), read_table(spark, root, "watched_accounts"),
+        _aliases(spark, root), as_of)
+
+
+def stream_append_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Append the download batch read as a stream; returns the appended rows."""
+    store = _store(spark, root)
+    query = streams.stream_append_entries(spark, table_path(root, "incoming_entries"), store, _aliases(spark, root),
+                                          store.location + "/_checkpoint")
+    query.awaitTermination()
+    paths = store.batch_paths()
+    if not paths:
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    return read_ledger(spark, paths)
+
+
+def stream_category_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly category totals maintained over the ledger read as a stream."""
+    run = new_run_dir(spark, "category-totals")
+    query = streams.stream_category_totals(spark, table_path(root, "ledger_entries"), run + "/_checkpoint",
+                                           run + "/totals")
+    query.awaitTermination()
+    return streams.latest_totals(spark, run + "/totals")
+
+
+def inbox_stream_import(spark: SparkSession, root: str) -> DataFrame:
+    """Import statement files as a stream; returns the file-status record."""
+    store = _store(spark, root)
+    status = store.location + "/_file_status"
+    query = streams.stream_inbox(spark, table_path(root, "statement_files"), store, _aliases(spark, root),
+                                 store.location + "/_checkpoint", status)
+    query.awaitTermination()
+    return spark.read.parquet(status)
