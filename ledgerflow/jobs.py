@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import annotations, balances, categories, digest, export, matching, normalise, reports
+from ledgerflow.operators import annotations, balances, categories, digest, export, matching, normalise, reports, suggest
 from ledgerflow.plans import importing, inbox, setup
 from ledgerflow.plans.store import LedgerStore
 from ledgerflow.schema import INCOMING_COLUMNS, LEDGER_SCHEMA
@@ -387,3 +387,8 @@ def inbox_stream_import(spark: SparkSession, root: str) -> DataFrame:
                                  store.location + "/_checkpoint", status)
     query.awaitTermination()
     return spark.read.parquet(status)
+
+
+def suggest_categories(spark: SparkSession, root: str) -> DataFrame:
+    """A category suggestion for every uncategorised booking."""
+    return suggest.suggest_categories(_ledger(spark, root))

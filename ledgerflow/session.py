@@ -105,3 +105,12 @@ def materialise(df):
     does not replay the whole chain)."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def broadcast_if_small(df, max_rows: int):
+    """Broadcast a side only after counting it below ``max_rows``; larger
+    sides go through a normal shuffle join."""
+    from pyspark.sql import functions as F
+
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
