@@ -34,22 +34,28 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+_WORK: dict = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``; when a session has none (a local test
-    run), a folder under the system temp directory is set once.
+    Read from the session's ``spark.checkpoint.dir``; only when a session has
+    none (a local test run) a folder under the system temp directory is used.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _WORK:
+        return _WORK[key]
+    current = sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
         import tempfile
         current = tempfile.mkdtemp(prefix="ledgerflow-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
-    return current.rstrip("/")
+    current = current.rstrip("/")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(current + "/rdd")
+    _WORK[key] = current
+    return current
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
