@@ -47,7 +47,9 @@ def day_summaries(kept: DataFrame) -> DataFrame:
         F.sum("amount").cast(BALANCE).alias("day_total"),
         F.count(F.when(F.col("entry_type") == "E", 1)).alias("day_closings"),
         F.coalesce(F.sum(F.when(_before_closing(), F.col("amount"))), F.lit(0)).cast(BALANCE).alias("day_before_closing"),
-        F.min("entry_type").alias("day_last_type"),
+        # The day's last row has the smallest type; it sorts at or after the
+        # closings exactly when some row of the day has a type <= 'E'.
+        F.max(_after_or_at_closing().cast("int")).alias("day_ends_at_closing"),
     )
     w = Window.partitionBy(*ACCOUNT).orderBy("booking_date").rowsBetween(Window.unboundedPreceding, -1)
     days = days.withColumn("prev_total", F.coalesce(F.sum("day_total").over(w), F.lit(0)).cast("decimal(31,2)"))
@@ -65,10 +67,9 @@ def day_summaries(kept: DataFrame) -> DataFrame:
     return days
 
 
-def _base(entry_type_col) -> F.Column:
-    return F.when(
-        (entry_type_col <= F.lit("E")) & (F.col("day_closings") > 0), F.col("reset_base")
-    ).otherwise(F.col("carried_base"))
+def _base(at_or_after_closing: F.Column) -> F.Column:
+    return F.when(at_or_after_closing & (F.col("day_closings") > 0), F.col("reset_base")).otherwise(
+        F.col("carried_base"))
 
 
 def running_balance(ledger: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def running_balance(ledger: DataFrame) -> DataFrame:
     rows = kept.withColumn("day_running", F.sum("amount").over(in_day))
     rows = rows.join(days, DAY, "inner")
     segment = F.col("closings_before") + F.when(_after_or_at_closing(), F.col("day_closings")).otherwise(F.lit(0))
-    balance = F.col("prev_total") + F.col("day_running") - _base(F.col("entry_type"))
+    balance = F.col("prev_total") + F.col("day_running") - _base(_after_or_at_closing())
     return rows.select(
         "entry_id", "account_no", "bank_code", "booking_date", "entry_type", "amount",
         segment.cast("bigint").alias("segment"),
@@ -92,13 +93,13 @@ def running_balance(ledger: DataFrame) -> DataFrame:
 def month_end_balances(ledger: DataFrame) -> DataFrame:
     """Last balance of each account, bank and month with kept rows.
 
-    The last row of a day is the day's smallest entry type; its running sum
+    The last row of a day has the day's smallest entry type; its running sum
     inside the day is the whole day total, so month ends come straight from
     the day summaries.
     """
     kept = balance_rows(ledger).select(*DAY, "entry_type", "amount")
     days = day_summaries(kept)
-    day_balance = F.col("prev_total") + F.col("day_total") - _base(F.col("day_last_type"))
+    day_balance = F.col("prev_total") + F.col("day_total") - _base(F.col("day_ends_at_closing") == 1)
     days = days.select(*DAY, day_balance.cast(BALANCE).alias("day_balance"))
     return days.groupBy(
         *ACCOUNT,

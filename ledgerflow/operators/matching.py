@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 from ledgerflow.functions.columns import purpose_key
 from ledgerflow.operators.normalise import arrival_struct
 from ledgerflow.schema import ARRIVAL_ORDER, DELIVERY_KEY
-from ledgerflow.session import ship_package
+from ledgerflow.session import materialise, ship_package
 
 DUPLICATE_CODES = (21, 900)
 BLOCK = ["account_no", "entry_type", "amount"]
@@ -239,9 +239,9 @@ def batch_fold(batch: DataFrame, aliases: DataFrame) -> DataFrame:
     rows = with_match_fields(batch).withColumn("arrival", arrival_struct())
     cls = BLOCK + MATCH_FIELDS + ["value_date"]
     firsts = rows.groupBy(*cls).agg(F.min("arrival").alias("first_arrival"))
-    members = rows.alias("r").join(
+    members = materialise(rows.alias("r").join(
         firsts.alias("f"), [F.col("r." + c).eqNullSafe(F.col("f." + c)) for c in cls], "inner"
-    ).select("r.*", F.col("f.first_arrival"))
+    ).select("r.*", F.col("f.first_arrival")))
     reps = members.filter(F.col("arrival") == F.col("first_arrival")).drop("first_arrival")
     copies = members.filter(F.col("arrival") != F.col("first_arrival")).select(
         *DELIVERY_KEY, F.col("first_arrival.source_file").alias("rep_file"),
@@ -251,17 +251,17 @@ def batch_fold(batch: DataFrame, aliases: DataFrame) -> DataFrame:
     earliest = reps.groupBy(*BLOCK, F.col("booking_date").alias("d")).agg(F.min("arrival").alias("first_on_day"))
     probes = reps.select(*BLOCK, "arrival", F.explode(_probe_dates()).alias("d"))
     blocked_risk = probes.join(earliest, BLOCK + ["d"], "inner").filter(F.col("first_on_day") < F.col("arrival"))
-    busy_blocks = blocked_risk.select(*BLOCK).distinct()
+    busy_blocks = blocked_risk.select(*BLOCK).distinct().withColumn("busy", F.lit(True))
+    flagged = materialise(reps.join(busy_blocks, BLOCK, "left").select(
+        *BLOCK, *ARRIVAL_ORDER, "value_date", *MATCH_FIELDS, F.coalesce(F.col("busy"), F.lit(False)).alias("busy")))
 
-    to_fold = reps.join(busy_blocks, BLOCK, "left_semi").select(
-        *BLOCK, *ARRIVAL_ORDER, "value_date", *MATCH_FIELDS)
     ship_package(batch.sparkSession)
-    ordered = to_fold.repartition(*BLOCK).sortWithinPartitions(*BLOCK, *ARRIVAL_ORDER)
+    ordered = flagged.filter("busy").drop("busy").repartition(*BLOCK).sortWithinPartitions(*BLOCK, *ARRIVAL_ORDER)
     folded = ordered.mapInPandas(_fold_partitions(_alias_set(aliases)), FOLD_SCHEMA)
-    simple = reps.join(busy_blocks, BLOCK, "left_anti").select(
+    simple = flagged.filter(~F.col("busy")).select(
         *DELIVERY_KEY, F.lit(True).alias("kept"), F.lit(None).cast("string").alias("matched_source_file"),
         F.lit(None).cast("bigint").alias("matched_source_pos"), F.lit(0).alias("rule_code"))
-    rep_status = folded.unionByName(simple)
+    rep_status = materialise(folded.unionByName(simple))
 
     # A copy is dropped: matched to its first member when that was kept, else
     # to what the first member matched, with the same code.
@@ -293,7 +293,7 @@ def import_audit(batch: DataFrame, ledger: DataFrame, aliases: DataFrame, dry_ru
     """One verdict per delivery: ignored for a stored match (lowest id and its
     code), ignored for an earlier kept row of the batch (unless a dry run), or
     accepted with code 0."""
-    stored = ledger_matches(batch, ledger, aliases)
+    stored = materialise(ledger_matches(batch, ledger, aliases))
     keys = batch.select(*DELIVERY_KEY)
     audit = keys.join(stored, DELIVERY_KEY, "left")
     if dry_run:
