@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.columns import purpose_key
-from ledgerflow.operators.normalise import arrival_struct
+from ledgerflow.operators.normalise import DELIVERIES_SQL, arrival_struct
 from ledgerflow.schema import ARRIVAL_ORDER, DELIVERY_KEY
 from ledgerflow.session import materialise, ship_package
 
@@ -338,3 +338,69 @@ def possible_double_payments(batch: DataFrame) -> DataFrame:
         F.min("source_pos").alias("first_pos"), F.count(F.lit(1)).alias("copies")
     ).filter(F.col("copies") >= 2).select(
         "source_file", "account_no", "bank_code", "booking_date", "amount", "party_name1", "first_pos", "copies")
+
+
+# DuckDB statements in the plain form (correlated alias lookup, CASE chain),
+# for checking the joins above.
+_PAIRS_SQL = f"""
+WITH {DELIVERIES_SQL},
+stored AS (
+  SELECT *, replace(coalesce(array_to_string(list_transform(purpose, lambda x: regexp_replace(x, '^SVWZ\\+', '')),
+                                             ''), ''), ' ', '') AS pkey
+  FROM ledger_entries
+),
+pairs AS (
+  SELECT d.source_file, d.source_pos, s.entry_id,
+    CASE
+      WHEN d.bank_code IS DISTINCT FROM s.bank_code AND NOT EXISTS (
+        SELECT 1 FROM bank_aliases a WHERE (a.bank_code = d.bank_code AND a.alias_code = s.bank_code)
+                                        OR (a.alias_code = d.bank_code AND a.bank_code = s.bank_code)) THEN -20
+      WHEN EXISTS (
+        SELECT 1 FROM bank_aliases a WHERE (a.bank_code = d.bank_code AND a.alias_code = s.bank_code)
+                                        OR (a.alias_code = d.bank_code AND a.bank_code = s.bank_code))
+           AND d.booking_date = s.booking_date THEN 21
+      WHEN d.booking_text <> s.booking_text THEN -152
+      WHEN d.party_name1 <> s.party_name1 THEN -112
+      WHEN d.party_account <> s.party_account THEN -132
+      WHEN d.party_bank <> s.party_bank THEN -142
+      WHEN NOT (starts_with(d.pkey, s.pkey) OR starts_with(s.pkey, d.pkey)) THEN -900
+      ELSE 900 END AS rule_code
+  FROM deliveries d JOIN stored s
+    ON s.account_no = d.account_no AND s.entry_type = d.entry_type AND s.amount = d.amount
+   AND (s.booking_date = d.booking_date OR s.booking_date = d.value_date)
+)"""
+
+DUPLICATE_CANDIDATES_SQL = _PAIRS_SQL + "\nSELECT source_file, source_pos, entry_id FROM pairs"
+
+MATCH_VERDICTS_SQL = _PAIRS_SQL + """
+SELECT source_file, source_pos, entry_id, CAST(rule_code AS INTEGER) AS rule_code,
+       rule_code IN (21, 900) AS is_duplicate
+FROM pairs"""
+
+DRY_RUN_AUDIT_SQL = _PAIRS_SQL + """
+, best AS (
+  SELECT source_file, source_pos, min(entry_id) AS matched_id,
+         arg_min(rule_code, entry_id) AS rule_code
+  FROM pairs WHERE rule_code IN (21, 900) GROUP BY ALL
+)
+SELECT d.source_file, d.source_pos,
+       CASE WHEN b.matched_id IS NULL THEN 'accepted' ELSE 'ignored' END AS verdict,
+       CAST(coalesce(b.rule_code, 0) AS INTEGER) AS rule_code, b.matched_id
+FROM deliveries d LEFT JOIN best b USING (source_file, source_pos)"""
+
+NEW_ENTRIES_SQL = _PAIRS_SQL + """
+SELECT source_file, source_pos, arrived_at, account_no, bank_code, entry_type, booking_date, value_date, currency,
+       amount, booking_key, reference, txn_code, party_name1, party_name2, party_account, party_bank,
+       booking_text, journal_no, purpose
+FROM deliveries d
+WHERE NOT EXISTS (SELECT 1 FROM pairs p WHERE p.source_file = d.source_file AND p.source_pos = d.source_pos
+                  AND p.rule_code IN (21, 900))"""
+
+POSSIBLE_DOUBLE_PAYMENTS_SQL = f"""
+WITH {DELIVERIES_SQL}
+SELECT source_file, account_no, bank_code, booking_date, amount, party_name1, min(source_pos) AS first_pos,
+       count(*) AS copies
+FROM deliveries WHERE entry_type = 'B'
+GROUP BY source_file, account_no, bank_code, entry_type, booking_date, value_date, currency, amount, booking_key,
+         reference, txn_code, party_name1, party_name2, party_account, party_bank, booking_text, journal_no, purpose
+HAVING count(*) >= 2"""

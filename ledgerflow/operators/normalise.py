@@ -47,3 +47,35 @@ def prepared_batch(incoming: DataFrame) -> DataFrame:
 
 def arrival_struct(prefix: str = "") -> F.Column:
     return F.struct(*[F.col(prefix + c).alias(c) for c in ARRIVAL_ORDER])
+
+
+def _nb(c: str) -> str:
+    return f"CASE WHEN trim({c}) = '' THEN NULL ELSE {c} END"
+
+
+# DuckDB statement of the normalised incoming rows, for checking the job.
+NORMALISE_ENTRIES_SQL = f"""
+SELECT source_file, source_pos, arrived_at,
+  CASE WHEN lower(trim(account_no)) = 'bar' THEN account_no
+       WHEN trim(account_no) = '' THEN NULL ELSE lpad(trim(account_no), 10, '0') END AS account_no,
+  {_nb('bank_code')} AS bank_code, {_nb('entry_type')} AS entry_type, booking_date, value_date,
+  coalesce({_nb('currency')}, CASE WHEN booking_date < DATE '2002-01-01' THEN 'DEM' ELSE 'EUR' END) AS currency,
+  amount,
+  CASE WHEN trim(booking_key) = '' THEN NULL ELSE lpad(trim(booking_key), 3, '0') END AS booking_key,
+  left({_nb('reference')}, 27) AS reference, left({_nb('txn_code')}, 10) AS txn_code,
+  left({_nb('party_name1')}, 27) AS party_name1, left({_nb('party_name2')}, 27) AS party_name2,
+  left({_nb('party_account')}, 34) AS party_account, left({_nb('party_bank')}, 11) AS party_bank,
+  left({_nb("regexp_replace(" + _nb('booking_text') + ", ' \\(.{3}\\)$', '')")}, 27) AS booking_text,
+  CASE WHEN trim(journal_no) = '' THEN NULL ELSE lpad(trim(journal_no), 4, '0') END AS journal_no,
+  list_slice(list_transform(purpose, lambda x: left({_nb('x')}, 140)), 1, 7) AS purpose
+FROM incoming_entries
+"""
+
+# One row per delivery, with the purpose key of the matching rule.
+DELIVERIES_SQL = f"""
+deliveries AS (
+  SELECT *, replace(coalesce(array_to_string(list_transform(purpose, lambda x: regexp_replace(x, '^SVWZ\\+', '')),
+                                             ''), ''), ' ', '') AS pkey
+  FROM ({NORMALISE_ENTRIES_SQL}) n
+  QUALIFY row_number() OVER (PARTITION BY source_file, source_pos ORDER BY arrived_at) = 1
+)"""
