@@ -90,3 +90,12 @@ SELECT l.entry_id, l.account_no, l.bank_code, l.entry_type, l.booking_date, l.va
        l.source_file, l.source_pos
 FROM ledger_entries l LEFT JOIN latest e ON l.entry_id = e.entry_id
 """
+
+
+def on_edited_ledger(sql: str) -> str:
+    """A DuckDB statement over ``ledger_entries`` restated over the ledger
+    with the latest edits applied."""
+    body = sql.replace("ledger_entries", "edited_ledger").strip()
+    if body.upper().startswith("WITH "):
+        return f"WITH edited_ledger AS ({APPLY_ANNOTATIONS_SQL}), {body[5:]}"
+    return f"WITH edited_ledger AS ({APPLY_ANNOTATIONS_SQL}) {body}"

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import SATURDAY, day_number
+from ledgerflow.operators.annotations import on_edited_ledger
 
 ACCOUNT = ["account_no", "bank_code"]
 DAY = ACCOUNT + ["booking_date"]
@@ -287,3 +288,7 @@ FROM ledger_entries
 WHERE corrected_date IS NOT NULL AND date_trunc('month', booking_date) <> date_trunc('month', corrected_date)
 GROUP BY ALL
 """
+
+
+# The monthly report after users' edits, in the same plain form.
+ANNOTATED_MONTHLY_BALANCE_SQL = on_edited_ledger(MONTHLY_BALANCE_SQL)

@@ -106,3 +106,41 @@ SELECT account_no, CAST(year(eff) AS INTEGER) AS year, CAST(month(eff) AS INTEGE
        CAST(sum(amount) AS DECIMAL(31,2)) AS total, count(*) AS lines
 FROM lines GROUP BY ALL
 """
+
+
+def _lines_sql(where: str, distinct: bool) -> str:
+    """DuckDB statement of the category lines of the ledger rows ``where``."""
+    return f"""
+WITH b AS (
+  SELECT *, coalesce(corrected_date, value_date, booking_date) AS effective_date,
+         amount - coalesce((SELECT sum(coalesce(s.amount, 0)) FROM unnest(splits) AS t(s)), 0) AS residual
+  FROM ledger_entries WHERE {where}
+), raw AS (
+  SELECT entry_id, account_no, bank_code, entry_type, effective_date, currency, party_name1,
+         residual AS amount, category FROM b
+  UNION ALL
+  SELECT entry_id, account_no, bank_code, entry_type, effective_date, currency, party_name1, s.amount, s.category
+  FROM (SELECT *, unnest(splits) AS s FROM b WHERE splits IS NOT NULL)
+  WHERE s.amount IS NOT NULL AND s.amount <> 0
+)
+SELECT {'DISTINCT' if distinct else ''} entry_id, account_no, bank_code, entry_type, effective_date, currency,
+       party_name1, CAST(amount AS DECIMAL(21,2)) AS amount,
+       CASE WHEN category IS NULL THEN NULL ELSE array_to_string(string_split(category, '/')[1:1], '/') END AS level1,
+       CASE WHEN category IS NULL THEN NULL ELSE array_to_string(string_split(category, '/')[1:2], '/') END AS level2,
+       CASE WHEN category IS NULL THEN NULL ELSE array_to_string(string_split(category, '/')[1:3], '/') END AS level3
+FROM raw"""
+
+
+# DuckDB statements of the category lines, merged and unmerged.
+CATEGORY_LINES_SQL = _lines_sql("TRUE", distinct=True)
+CATEGORY_LINES_ALL_SQL = _lines_sql("TRUE", distinct=False)
+
+# DuckDB statement of the yearly rollup by category depth.
+CATEGORY_ROLLUP_SQL = f"""
+WITH lines AS ({_lines_sql("entry_type = 'B'", distinct=False)})
+SELECT CAST(year(effective_date) AS INTEGER) AS year, CAST(3 - grouping(level1) - grouping(level2) - grouping(level3)
+       AS INTEGER) AS depth, level1, level2, level3, CAST(sum(amount) AS DECIMAL(31,2)) AS total, count(*) AS lines
+FROM lines
+GROUP BY GROUPING SETS ((year(effective_date)), (year(effective_date), level1),
+                        (year(effective_date), level1, level2), (year(effective_date), level1, level2, level3))
+"""

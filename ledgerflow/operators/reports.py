@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import category_level, is_cash_account
+from ledgerflow.operators.annotations import on_edited_ledger
 from ledgerflow.schema import LEDGER_COLUMNS
 
 TODO_COLUMNS = ["entry_id", "account_no", "value_date", "amount", "party_name1", "party_name2",
@@ -91,3 +92,7 @@ SELECT account_no, CAST(year(booking_date) AS INTEGER) AS year,
        CAST(count(DISTINCT party_account) AS DOUBLE) AS parties_est, count(*) AS bookings
 FROM ledger_entries WHERE entry_type = 'B' AND party_account IS NOT NULL GROUP BY ALL
 """
+
+
+# The to-do list after users' edits.
+TODO_AFTER_EDITS_SQL = on_edited_ledger(UNCATEGORISED_BOOKINGS_SQL)
