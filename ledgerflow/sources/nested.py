@@ -159,3 +159,20 @@ def ingest_legacy_tables(bookings: DataFrame, lines: DataFrame, tz: str = LEGACY
         "account_no", "bank_code", "entry_type", "booking_date", "value_date", "currency", "amount", "reference",
         "journal_no", "booking_text", "purpose", "party_bank", "party_account", "party_name1"]})
     return normalise_entries(entries)
+
+
+# DuckDB statement of the legacy booking values, for checking the reader.
+LEGACY_BOOKING_VALUES_SQL = """
+SELECT booking_id,
+       CASE WHEN trim(account_no) = '' THEN NULL ELSE lpad(trim(account_no), 10, '0') END AS account_no,
+       bank_code, 'B' AS entry_type,
+       CAST(timezone('Europe/Berlin', to_timestamp(booking_epoch)) AS DATE) AS booking_date,
+       CASE WHEN value_epoch IS NULL OR value_epoch = 0 THEN NULL
+            ELSE CAST(timezone('Europe/Berlin', to_timestamp(value_epoch)) AS DATE) END AS value_date,
+       CAST(CASE WHEN is_debit = 1 THEN -1 ELSE 1 END * CAST(amount_cents AS DECIMAL(20,0)) / 100
+            AS DECIMAL(11,2)) AS amount,
+       CAST(booking_no AS VARCHAR) AS reference,
+       CASE WHEN trim(journal_no) = '' THEN NULL ELSE lpad(trim(journal_no), 4, '0') END AS journal_no,
+       regexp_replace(booking_text, ' \\(.{3}\\)$', '') AS booking_text
+FROM legacy_bookings WHERE booking_epoch <> 0
+"""
