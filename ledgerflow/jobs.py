@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import annotations, balances, categories, digest, export, matching, normalise, reports, suggest
+from ledgerflow.operators import (annotations, balances, categories, digest, export, matching, normalise, recurring,
+                                  reports, suggest)
 from ledgerflow.plans import importing, inbox, setup
 from ledgerflow.plans.store import LedgerStore
 from ledgerflow.schema import INCOMING_COLUMNS, LEDGER_SCHEMA
@@ -392,3 +393,15 @@ def inbox_stream_import(spark: SparkSession, root: str) -> DataFrame:
 def suggest_categories(spark: SparkSession, root: str) -> DataFrame:
     """A category suggestion for every uncategorised booking."""
     return suggest.suggest_categories(_ledger(spark, root))
+
+
+# Cash flow and recurring payments -------------------------------------------------
+
+def monthly_cashflow(spark: SparkSession, root: str) -> DataFrame:
+    """Money in, out and net per account and month beside the month-end balance change."""
+    return balances.monthly_cashflow(_ledger(spark, root))
+
+
+def recurring_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Standing orders and direct debits with their next expected date."""
+    return recurring.recurring_payments(_ledger(spark, root))

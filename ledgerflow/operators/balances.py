@@ -212,6 +212,39 @@ def correction_moves(ledger: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("entries"), F.sum("amount").cast(BALANCE).alias("amount"))
 
 
+def monthly_cashflow(ledger: DataFrame) -> DataFrame:
+    """Money in, money out and net change of bookings per account, bank and
+    month, beside the change of the month-end balance since the previous
+    month with a balance. ``unexplained`` is the part of that change the
+    month's bookings do not account for (a snapshot that disagrees with the
+    running balance, or a missing import); NULL for an account's first month.
+
+    Every month with bookings has a month-end balance, so the report is
+    driven by the month ends; the window runs over months of one account.
+    """
+    month = [F.year("booking_date").alias("year"), F.month("booking_date").alias("month")]
+    flows = ledger.filter(F.col("entry_type") == "B").groupBy(*ACCOUNT, *month).agg(
+        F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), F.lit(0)).cast(BALANCE).alias("money_in"),
+        F.coalesce(F.sum(F.when(F.col("amount") < 0, F.col("amount"))), F.lit(0)).cast(BALANCE).alias("money_out"),
+        F.sum("amount").cast(BALANCE).alias("net"),
+        F.count(F.lit(1)).alias("bookings"),
+    )
+    ends = month_end_balances(ledger)
+    joined = ends.join(flows, ACCOUNT + ["year", "month"], "left")
+    order = Window.partitionBy(*ACCOUNT).orderBy("year", "month")
+    change = (F.col("balance") - F.lag("balance").over(order)).cast("decimal(22,2)")
+    net = F.coalesce(F.col("net"), F.lit(0).cast(BALANCE))
+    return joined.select(
+        *ACCOUNT, F.col("year").cast("int"), F.col("month").cast("int"),
+        F.coalesce(F.col("money_in"), F.lit(0).cast(BALANCE)).alias("money_in"),
+        F.coalesce(F.col("money_out"), F.lit(0).cast(BALANCE)).alias("money_out"),
+        net.alias("net"),
+        F.coalesce(F.col("bookings"), F.lit(0)).cast("bigint").alias("bookings"),
+        "balance",
+        change.alias("balance_change"),
+    ).withColumn("unexplained", (F.col("balance_change") - F.col("net")).cast("decimal(23,2)"))
+
+
 # DuckDB statements in the plain form (windows with peers, correlated sums),
 # used to check the skew-proof rewrites above.
 RUNNING_BALANCE_SQL = """
@@ -292,3 +325,28 @@ GROUP BY ALL
 
 # The monthly report after users' edits, in the same plain form.
 ANNOTATED_MONTHLY_BALANCE_SQL = on_edited_ledger(MONTHLY_BALANCE_SQL)
+
+# Monthly cash flow beside the month-end balance change.
+MONTHLY_CASHFLOW_SQL = f"""
+WITH mb AS ({MONTHLY_BALANCE_SQL}),
+flows AS (
+  SELECT account_no, bank_code, CAST(year(booking_date) AS INTEGER) AS year,
+         CAST(month(booking_date) AS INTEGER) AS month,
+         coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS money_in,
+         coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS money_out,
+         sum(amount) AS net, count(*) AS bookings
+  FROM ledger_entries WHERE entry_type = 'B' GROUP BY ALL
+), j AS (
+  SELECT mb.account_no, mb.bank_code, mb.year, mb.month, coalesce(f.money_in, 0) AS money_in,
+         coalesce(f.money_out, 0) AS money_out, coalesce(f.net, 0) AS net, coalesce(f.bookings, 0) AS bookings,
+         mb.balance,
+         mb.balance - lag(mb.balance) OVER (PARTITION BY mb.account_no, mb.bank_code ORDER BY mb.year, mb.month)
+           AS balance_change
+  FROM mb LEFT JOIN flows f USING (account_no, bank_code, year, month)
+)
+SELECT account_no, bank_code, year, month, CAST(money_in AS DECIMAL(21,2)) AS money_in,
+       CAST(money_out AS DECIMAL(21,2)) AS money_out, CAST(net AS DECIMAL(21,2)) AS net, bookings,
+       balance, CAST(balance_change AS DECIMAL(22,2)) AS balance_change,
+       CAST(balance_change - net AS DECIMAL(23,2)) AS unexplained
+FROM j
+"""
