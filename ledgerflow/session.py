@@ -49,6 +49,8 @@ def work_dir(spark: SparkSession) -> str:
         return _WORK[key]
     current = sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         import tempfile
         current = tempfile.mkdtemp(prefix="ledgerflow-")
     current = current.rstrip("/")

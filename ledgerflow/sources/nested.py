@@ -71,6 +71,7 @@ def ingest_account_context(contexts: DataFrame) -> DataFrame:
 
 LEGACY_TZ = "Europe/Berlin"
 CURRENCY_LINE = 10000
+MAX_KEPT = 7
 # The line that announces the counterparty's bank and account on the next line.
 COUNTERPARTY_MARKER = "Bankverbdg.: (Blz./KtoNr.)"
 _EUR_AMOUNT = r"^EUR[0-9., ]*$"
@@ -109,43 +110,46 @@ def legacy_text_purposes(bookings: DataFrame, lines: DataFrame) -> DataFrame:
     lines. After the first counterparty marker line the next line gives bank
     and account, the one after the name; the marker and three lines after it
     are blanked in place.
+
+    Only the first ``MAX_KEPT`` lines of a booking are ever gathered: the
+    first real line is a plain minimum, the kept lines a row-number limit
+    that Spark applies inside each input partition before the shuffle, and
+    the currency a minimum by line id, so a booking with very many lines
+    never lands whole in one task.
     """
-    per_booking = lines.groupBy("booking_id").agg(
-        F.sort_array(F.collect_list(F.struct("line_id", "line_no", "text"))).alias("ls"))
-    ls = F.col("ls")
-
-    def is_cur(x):
-        return x["line_no"] == CURRENCY_LINE
-
-    real = F.transform(ls, lambda x: ~is_cur(x) & ~F.coalesce(x["text"].rlike(_EUR_AMOUNT), F.lit(False)))
-    first_real = F.array_position(real, True)
-    indexed = F.transform(ls, lambda x, i: F.struct(x["line_id"].alias("line_id"), x["line_no"].alias("line_no"),
-                                                    x["text"].alias("text"), (i + 1).alias("n")))
-    candidates = F.filter(indexed, lambda x: ~is_cur(x) & (first_real > 0) & (x["n"] >= first_real))
-    kept = F.slice(candidates, 1, 7)
-    stop = F.when(F.size(candidates) >= 7, F.try_element_at(candidates, F.lit(7))["line_id"])
-    currency_lines = F.filter(ls, lambda x: is_cur(x) & (stop.isNull() | (x["line_id"] < stop)))
-    purposes = per_booking.select(
-        "booking_id",
-        F.transform(kept, lambda x: x["text"]).alias("kept"),
-        F.try_element_at(currency_lines, F.lit(1))["text"].alias("currency"),
-    )
+    is_cur = F.col("line_no") == CURRENCY_LINE
+    is_eur = F.coalesce(F.col("text").rlike(_EUR_AMOUNT), F.lit(False))
+    tagged = lines.select("booking_id", "line_id", "text", is_cur.alias("is_cur"), is_eur.alias("is_eur"))
+    first_real = tagged.filter(~F.col("is_cur") & ~F.col("is_eur")).groupBy("booking_id").agg(
+        F.min("line_id").alias("first_real"))
+    candidates = tagged.filter(~F.col("is_cur")).join(first_real, "booking_id", "inner").filter(
+        F.col("line_id") >= F.col("first_real"))
+    order = Window.partitionBy("booking_id").orderBy("line_id")
+    top = candidates.withColumn("k", F.row_number().over(order)).filter(F.col("k") <= MAX_KEPT)
+    kept = top.groupBy("booking_id").agg(
+        F.sort_array(F.collect_list(F.struct("line_id", "text"))).alias("ls"),
+        F.max(F.when(F.col("k") == MAX_KEPT, F.col("line_id"))).alias("stop"),
+    ).select("booking_id", F.transform("ls", lambda x: x["text"]).alias("kept"), "stop")
+    currency = tagged.filter("is_cur").join(kept.select("booking_id", "stop"), "booking_id", "left").filter(
+        F.col("stop").isNull() | (F.col("line_id") < F.col("stop"))
+    ).groupBy("booking_id").agg(F.min_by("text", "line_id").alias("currency"))
     k = F.col("kept")
-    pos = F.array_position(k, COUNTERPARTY_MARKER)
+    pos = F.coalesce(F.array_position(k, COUNTERPARTY_MARKER), F.lit(0))
     bank_line = F.when(pos > 0, F.get(k, pos.cast("int")))
     name_line = F.when(pos > 0, F.get(k, (pos + 1).cast("int")))
     has_sep = F.instr(bank_line, " / ") > 0
     blanked = F.transform(k, lambda x, i: F.when((pos > 0) & (i + 1 >= pos) & (i + 1 <= pos + 3),
                                                  F.lit(None).cast("string")).otherwise(x))
-    purposes = purposes.select(
+    texts = kept.select(
         "booking_id",
         F.when(F.size(k) > 0, blanked).alias("purpose"),
-        "currency",
         F.substring_index(bank_line, " / ", 1).alias("party_bank"),
         F.when(has_sep, bank_line.substr(F.instr(bank_line, " / ") + 3, F.lit(1 << 30))).alias("party_account"),
         name_line.alias("party_name1"),
     )
-    return bookings.select("booking_id").join(purposes, "booking_id", "left")
+    return bookings.select("booking_id").join(texts, "booking_id", "left").join(
+        currency, "booking_id", "left").select(
+        "booking_id", "purpose", "currency", "party_bank", "party_account", "party_name1")
 
 
 def ingest_legacy_tables(bookings: DataFrame, lines: DataFrame, tz: str = LEGACY_TZ) -> DataFrame:
@@ -176,3 +180,35 @@ SELECT booking_id,
        regexp_replace(booking_text, ' \\(.{3}\\)$', '') AS booking_text
 FROM legacy_bookings WHERE booking_epoch <> 0
 """
+
+# DuckDB statement of the purposes, currency and counterparty taken from the
+# legacy text lines, for checking the reader.
+LEGACY_TEXT_PURPOSES_SQL = f"""
+WITH l AS (
+  SELECT *, line_no = {CURRENCY_LINE} AS is_cur, coalesce(regexp_full_match(text, 'EUR[0-9., ]*'), false) AS is_eur
+  FROM legacy_text_lines
+), f AS (
+  SELECT booking_id, min(line_id) AS first_real FROM l WHERE NOT is_cur AND NOT is_eur GROUP BY ALL
+), c AS (
+  SELECT l.*, row_number() OVER (PARTITION BY l.booking_id ORDER BY l.line_id) AS k
+  FROM l JOIN f USING (booking_id) WHERE NOT l.is_cur AND l.line_id >= f.first_real
+), kept AS (
+  SELECT booking_id, list(text ORDER BY line_id) AS kept, max(line_id) FILTER (WHERE k = 7) AS stop_id
+  FROM c WHERE k <= 7 GROUP BY ALL
+), cur AS (
+  SELECT l.booking_id, (list(l.text ORDER BY l.line_id))[1] AS currency
+  FROM l LEFT JOIN kept USING (booking_id)
+  WHERE l.is_cur AND (kept.stop_id IS NULL OR l.line_id < kept.stop_id) GROUP BY ALL
+), m AS (
+  SELECT booking_id, kept, coalesce(list_position(kept, '{COUNTERPARTY_MARKER}'), 0) AS pos FROM kept
+)
+SELECT b.booking_id,
+       CASE WHEN len(m.kept) > 0 THEN list_transform(m.kept, lambda x, i:
+            CASE WHEN m.pos > 0 AND i >= m.pos AND i <= m.pos + 3 THEN NULL ELSE x END) END AS purpose,
+       cur.currency,
+       CASE WHEN m.pos > 0 THEN split_part(m.kept[m.pos + 1], ' / ', 1) END AS party_bank,
+       CASE WHEN m.pos > 0 AND strpos(m.kept[m.pos + 1], ' / ') > 0
+            THEN substr(m.kept[m.pos + 1], strpos(m.kept[m.pos + 1], ' / ') + 3) END AS party_account,
+       CASE WHEN m.pos > 0 THEN m.kept[m.pos + 2] END AS party_name1
+FROM legacy_bookings b LEFT JOIN m USING (booking_id) LEFT JOIN cur USING (booking_id)
+"""
