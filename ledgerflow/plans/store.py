@@ -4,7 +4,8 @@ Parquet has no UPDATE or MERGE, so stored rows never change. A store is a
 folder with a ``batches`` sub-folder; each import writes its rows to a staging
 folder and publishes them with one directory rename, so readers see a batch
 whole or not at all and a rerun after a stop finds the published rows and
-appends nothing twice. A store may sit on top of existing ledger tables
+appends nothing twice. Batch files are sorted by booking date and account
+inside each task so row-group statistics prune date-bounded reads. A store may sit on top of existing ledger tables
 (``base``), which are read in place, never copied.
 """
 
@@ -55,7 +56,10 @@ class LedgerStore:
 
     def publish(self, rows: DataFrame) -> str | None:
         """Write rows as one new batch; returns its folder, or None if empty."""
-        rows = rows.select(*LEDGER_COLUMNS)
+        # Sorting inside each task (no shuffle) gives every Parquet row group a
+        # narrow booking-date range, so the date-bounded candidate scan of
+        # later imports skips most of the stored rows.
+        rows = rows.select(*LEDGER_COLUMNS).sortWithinPartitions("booking_date", "account_no")
         staging = f"{self.location}/_staging/{uuid.uuid4().hex}"
         rows.write.mode("error").parquet(staging)
         staged = self.spark.read.parquet(staging)
