@@ -90,3 +90,32 @@ def test_snapshot_reconciliation(spark):
     assert len(got) == 1
     r = got[0]
     assert (r.entry_id, r.expected, r.difference, r.bookings) == (5, Decimal("85.00"), Decimal("-5.00"), 2)
+
+
+def test_monthly_cashflow(spark):
+    acct = dict(account_no="0000000042", bank_code="20000000", currency="EUR")
+    rows = [
+        dict(entry_id=1, entry_type="E", booking_date="2025-01-04", amount="100.00", **acct),  # a Saturday
+        dict(entry_id=2, entry_type="B", booking_date="2025-01-10", amount="-30.00", **acct),
+        dict(entry_id=3, entry_type="B", booking_date="2025-01-20", amount="50.00", **acct),
+        # February has no rows at all; March starts from a closing that is 5.00 short
+        dict(entry_id=4, entry_type="E", booking_date="2025-03-01", amount="115.00", **acct),
+        dict(entry_id=5, entry_type="B", booking_date="2025-03-03", amount="-15.00", **acct),
+        dict(entry_id=6, entry_type="B", booking_date="2025-03-03", amount="0.00", **acct),
+        # April only has a Saturday closing
+        dict(entry_id=7, entry_type="E", booking_date="2025-04-05", amount="100.00", **acct),
+        # a closing on a weekday is not a balance row
+        dict(entry_id=8, entry_type="E", booking_date="2025-04-08", amount="999.00", **acct),
+    ]
+    got = {(r.year, r.month): r for r in balances.monthly_cashflow(ledger_frame(spark, rows)).collect()}
+    assert sorted(got) == [(2025, 1), (2025, 3), (2025, 4)]
+    jan, mar, apr = got[(2025, 1)], got[(2025, 3)], got[(2025, 4)]
+    assert (jan.money_in, jan.money_out, jan.net, jan.bookings) == (Decimal("50.00"), Decimal("-30.00"),
+                                                                    Decimal("20.00"), 2)
+    assert jan.balance == Decimal("120.00") and jan.balance_change is None and jan.unexplained is None
+    assert (mar.net, mar.bookings, mar.balance) == (Decimal("-15.00"), 2, Decimal("100.00"))
+    assert (mar.balance_change, mar.unexplained) == (Decimal("-20.00"), Decimal("-5.00"))
+    assert (apr.money_in, apr.money_out, apr.net, apr.bookings) == (Decimal("0.00"), Decimal("0.00"),
+                                                                    Decimal("0.00"), 0)
+    assert (apr.balance, apr.balance_change, apr.unexplained) == (Decimal("100.00"), Decimal("0.00"),
+                                                                  Decimal("0.00"))
