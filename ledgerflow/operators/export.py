@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import pad_left
+from ledgerflow.operators.normalise import DELIVERIES_SQL
 
 PURPOSE_SLOTS = 7
 # Column list of the insert script, in the order of the values.
@@ -95,3 +96,72 @@ def sql_script(entries: DataFrame, table: str = "ledger") -> DataFrame:
 def write_text(rendered: DataFrame, column: str, path: str) -> None:
     """Write one rendered column as text files, in file and position order."""
     rendered.orderBy("source_file", "source_pos").select(column).write.mode("errorifexists").text(path)
+
+
+# DuckDB statements of the three renderings over the normalised deliveries,
+# for checking the jobs.
+def _t(c: str) -> str:
+    return f"coalesce({c}, '')"
+
+
+def _d(c: str) -> str:
+    return f"coalesce(strftime({c}, '%Y-%m-%d'), '')"
+
+
+def _r(expr: str, width: int) -> str:
+    return f"printf('%{width}s', {expr})"
+
+
+_SLOTS = range(1, PURPOSE_SLOTS + 1)
+
+EXPORT_TEXT_BLOCKS_SQL = f"""
+WITH {DELIVERIES_SQL}
+SELECT source_file, source_pos,
+  {_t('bank_code')} || '/' || {_t('account_no')} || ': ' || {_d('booking_date')} || '/' || {_d('value_date')} || ' '
+  || coalesce(printf('%+011.2f', amount), '') || ' ' || {_t('currency')} || ' (' || {_t('entry_type')} || ','
+  || {_t('booking_key')} || ',' || {_t('txn_code')} || ') ' || chr(10)
+  || chr(9) || {_t('party_bank')} || '/' || {_t('party_account')} || ': ' || {_t('party_name1')} || ' '
+  || {_t('party_name2')} || chr(10)
+  || chr(9) || 'PN ' || {_t('journal_no')} || ' ' || {_t('reference')} || '/' || {_t('booking_text')} || chr(10)
+  || coalesce(array_to_string(list_transform(list_filter(purpose, lambda x: x IS NOT NULL),
+                                             lambda x: chr(9) || x || chr(10)), ''), '')
+  || chr(9) || 'SRC ' || {_t('source_file')} || chr(10) AS block
+FROM deliveries
+"""
+
+EXPORT_FIXED_WIDTH_SQL = f"""
+WITH {DELIVERIES_SQL}
+SELECT source_file, source_pos,
+  {_r(_t('bank_code'), 8)} || '/' || {_r(_t('account_no'), 10)} || ' ' || {_r(_d('booking_date'), 10)} || '/'
+  || {_r(_d('value_date'), 10)} || {_r("coalesce(printf('%+.2f', amount), '')", 11)} || ' '
+  || {_r(_t('currency'), 3)} || ' (' || {_t('entry_type')} || ',' || {_r(_t('booking_key'), 3)} || ','
+  || {_r(_t('txn_code'), 10)} || ') ' || {_r(_t('party_bank'), 8)} || '/' || {_r(_t('party_account'), 10)} || ' '
+  || {_r(_t('party_name1'), 27)} || ' ' || {_r(_t('party_name2'), 27)} || ' ' || {_r(_t('journal_no'), 4)}
+  || {_r(_t('reference'), 27)} || '/' || {_r(_t('booking_text'), 27)}
+  || {" || ".join(f"""'"' || {_r(_t(f'purpose[{i}]'), 27)} || '" '""" for i in _SLOTS)}
+  || {_t('source_file')} AS line
+FROM deliveries
+"""
+
+
+def _q(expr: str) -> str:
+    escaped = f"""replace(replace({expr}, '\\', '\\\\'), '"', '\\"')"""
+    return f"""CASE WHEN {expr} IS NULL OR {expr} = '' THEN 'NULL' ELSE '"' || {escaped} || '"' END"""
+
+
+def export_sql_script_sql(table: str = "ledger") -> str:
+    values = [_q("bank_code"), _q("account_no"), _q("strftime(booking_date, '%Y-%m-%d')"),
+              _q("strftime(value_date, '%Y-%m-%d')"), "coalesce(printf('%.2f', amount), 'NULL')",
+              _q("currency"), _q("entry_type"), _q("booking_key"), _q("txn_code"), _q("party_bank"),
+              _q("party_account"), _q("party_name1"), _q("party_name2"), _q("journal_no"), _q("reference"),
+              _q("booking_text")] + [_q(f"purpose[{i}]") for i in _SLOTS] + [_q("source_file")]
+    joined = " || ', ' || ".join(values)
+    return f"""
+WITH {DELIVERIES_SQL}
+SELECT source_file, source_pos,
+  'INSERT INTO {table} ({SQL_COLUMNS} ) VALUES (' || {joined} || ');' AS stmt
+FROM deliveries
+"""
+
+
+EXPORT_SQL_SCRIPT_SQL = export_sql_script_sql()
