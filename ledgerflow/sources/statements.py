@@ -118,3 +118,36 @@ def rejects_frame(df: DataFrame, fmt: str, position: str, reason: F.Column, reco
 
 def empty_entries(spark) -> DataFrame:
     return spark.createDataFrame([], ENTRY_SCHEMA)
+
+
+# DuckDB statements of the decoded files and their line scan, for checking the
+# readers. The ISO-8859-1 fallback turns each byte (two hex digits) into the
+# character of the same code.
+DECODED_FILES_SQL = """
+decoded AS (
+  SELECT source_file, arrived_at, inbox_format, try(decode(content)) IS NOT NULL AS is_valid_utf8,
+         coalesce(try(decode(content)),
+                  array_to_string(list_transform(range(0, octet_length(content)),
+                                  lambda i: chr(('0x' || substr(hex(content), 2 * i + 1, 2))::INTEGER)), '')) AS text
+  FROM (SELECT * FROM statement_files QUALIFY row_number() OVER (PARTITION BY source_file, arrived_at) = 1)
+)"""
+
+DECODE_STATEMENT_FILES_SQL = f"""
+WITH {DECODED_FILES_SQL}
+SELECT source_file, arrived_at, inbox_format, is_valid_utf8, text FROM decoded
+"""
+
+STATEMENT_LINES_SQL = f"""
+{DECODED_FILES_SQL},
+lines AS (
+  SELECT source_file, inbox_format, arrived_at, CAST(n AS BIGINT) AS line_no,
+         regexp_replace(parts[n], '\\r$', '') AS line
+  FROM (SELECT *, string_split(text, chr(10)) AS parts FROM decoded
+        WHERE inbox_format IN ('csv', 'aqm', 'aqb-tran', 'aqb-bal')),
+       LATERAL (SELECT unnest(range(1, len(parts) + 1)) AS n)
+)"""
+
+READ_STATEMENT_LINES_SQL = f"""
+WITH {STATEMENT_LINES_SQL}
+SELECT source_file, inbox_format, line_no, line FROM lines WHERE trim(line, ' ') <> ''
+"""
