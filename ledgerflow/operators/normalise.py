@@ -79,3 +79,9 @@ deliveries AS (
   FROM ({NORMALISE_ENTRIES_SQL}) n
   QUALIFY row_number() OVER (PARTITION BY source_file, source_pos ORDER BY arrived_at) = 1
 )"""
+
+
+def normalised_sql(relation: str) -> str:
+    """The normalisation statement over another relation with the incoming
+    columns (reader output), for checking readers."""
+    return NORMALISE_ENTRIES_SQL.replace("FROM incoming_entries", f"FROM {relation}")
