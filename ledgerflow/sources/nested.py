@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import pad_number
-from ledgerflow.operators.normalise import normalise_entries
+from ledgerflow.operators.normalise import normalise_entries, normalised_sql
+from ledgerflow.schema import IMPORTED_COLUMNS
 from ledgerflow.sources.statements import entry_frame
 
 PENDING = "notedStatement"
@@ -212,3 +213,41 @@ SELECT b.booking_id,
        CASE WHEN m.pos > 0 THEN m.kept[m.pos + 2] END AS party_name1
 FROM legacy_bookings b LEFT JOIN m USING (booking_id) LEFT JOIN cur USING (booking_id)
 """
+
+
+def _ymd_sql(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '[0-9]{{8}}') THEN try_strptime({c}, '%Y%m%d')::DATE END"
+
+
+# DuckDB statement of the flattened download contexts, for checking the reader.
+ACCOUNT_CONTEXT_SQL = f"""
+WITH r AS (
+  SELECT * FROM account_contexts QUALIFY row_number() OVER (PARTITION BY source_file, account_pos) = 1
+), t AS (
+  SELECT source_file, account_pos, 0 AS kind, i, x.bank_code, x.account_no, 'B' AS entry_type,
+         {_ymd_sql('x.booking_date')} AS booking_date, {_ymd_sql('x.value_date')} AS value_date,
+         x.currency, x.amount, x.party_name AS party_name1, x.ultimate_debtor AS party_name2, x.party_bank,
+         x.party_account, CASE WHEN x.purpose IS NOT NULL THEN [x.purpose] END AS purpose
+  FROM (SELECT r.*, i, transactions[i] AS x FROM r, LATERAL (SELECT unnest(range(1, len(transactions) + 1)) AS i))
+  WHERE x.type IS DISTINCT FROM '{PENDING}'
+), b AS (
+  SELECT r.source_file, r.account_pos, r.bank_code, r.account_no, r.currency, i, balances[i] AS x
+  FROM r, LATERAL (SELECT unnest(range(1, len(balances) + 1)) AS i)
+), runs AS (
+  SELECT *, sum(new_run) OVER (PARTITION BY source_file, account_pos ORDER BY i) AS run
+  FROM (SELECT *, CASE WHEN i > 1 AND lag(x.date) OVER (PARTITION BY source_file, account_pos ORDER BY i)
+                               IS NOT DISTINCT FROM x.date THEN 0 ELSE 1 END AS new_run FROM b)
+), c AS (
+  SELECT source_file, account_pos, 1 AS kind, i, bank_code, account_no, 'E' AS entry_type,
+         {_ymd_sql('x.date')} AS booking_date, NULL::DATE AS value_date, currency, x.amount AS amount,
+         NULL AS party_name1, NULL AS party_name2, NULL AS party_bank, NULL AS party_account, NULL AS purpose
+  FROM (SELECT *, count(*) OVER g AS run_len, max(i) OVER g AS run_last FROM runs
+        WINDOW g AS (PARTITION BY source_file, account_pos, run))
+  WHERE i = run_last AND run_len % 2 = 1 AND x.type IN ({", ".join(f"'{t}'" for t in BALANCE_TYPES)})
+), e AS (
+  SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY account_pos, kind, i) - 1 AS source_pos
+  FROM (SELECT * FROM t UNION ALL SELECT * FROM c)
+), n AS ({normalised_sql("(SELECT *, NULL AS arrived_at, NULL AS booking_key, NULL AS reference, NULL AS txn_code, "
+                         "NULL AS booking_text, NULL AS journal_no FROM e)")})
+SELECT source_file, CAST(source_pos AS BIGINT) AS source_pos, {", ".join(IMPORTED_COLUMNS)} FROM n
+"""
