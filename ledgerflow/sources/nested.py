@@ -251,3 +251,17 @@ WITH r AS (
                          "NULL AS booking_text, NULL AS journal_no FROM e)")})
 SELECT source_file, CAST(source_pos AS BIGINT) AS source_pos, {", ".join(IMPORTED_COLUMNS)} FROM n
 """
+
+# DuckDB statement of the whole legacy reader: values and text-line fields
+# joined per booking, named after the booking table, normalised.
+LEGACY_TABLES_SQL = f"""
+WITH v AS ({LEGACY_BOOKING_VALUES_SQL}), tp AS ({LEGACY_TEXT_PURPOSES_SQL}),
+e AS (
+  SELECT 'legacy_bookings' AS source_file, v.booking_id AS source_pos, NULL AS arrived_at, v.account_no,
+         v.bank_code, v.entry_type, v.booking_date, v.value_date, tp.currency, v.amount, NULL AS booking_key,
+         v.reference, NULL AS txn_code, tp.party_name1, NULL AS party_name2, tp.party_account, tp.party_bank,
+         v.booking_text, v.journal_no, tp.purpose
+  FROM v LEFT JOIN tp USING (booking_id)
+), n AS ({normalised_sql("e")})
+SELECT source_file, CAST(source_pos AS BIGINT) AS source_pos, {", ".join(IMPORTED_COLUMNS)} FROM n
+"""
