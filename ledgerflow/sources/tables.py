@@ -35,3 +35,12 @@ def read_ledger(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """
     paths = [path] if isinstance(path, str) else list(path)
     return check_ledger_shape(spark.read.parquet(*paths))
+
+
+# DuckDB statement of the ledger read back: every stored row unchanged.
+READ_LEDGER_SQL = """
+SELECT entry_id, account_no, bank_code, entry_type, booking_date, value_date, currency, amount, booking_key,
+       reference, txn_code, party_name1, party_name2, party_account, party_bank, booking_text, journal_no, purpose,
+       source, corrected_date, category, splits, source_file, source_pos
+FROM ledger_entries
+"""
