@@ -118,3 +118,24 @@ FROM ledger_entries
 WHERE entry_type = 'B' AND booking_date >= DATE '2026-06-30' - INTERVAL 7 DAY
   AND account_no IN (SELECT account_no FROM watched_accounts)
 """
+
+_TAB_HEADER = " || chr(9) || ".join(f"'{part}'" for part in DIGEST_HEADER.split("\t"))
+
+# DuckDB statement of the digest messages, built from the two statements above.
+ACCOUNT_DIGEST_SQL = f"""
+WITH lb AS ({LATEST_BALANCE_SQL}), rb AS ({RECENT_BOOKINGS_SQL}),
+subj AS (
+  SELECT account_no, string_agg(strftime(balance_date, '%Y-%m-%d') || chr(9) || CAST(amount AS VARCHAR), chr(10)
+                                ORDER BY entry_id) AS lines
+  FROM lb GROUP BY ALL
+), body AS (
+  SELECT account_no, {_TAB_HEADER} || chr(10) || string_agg(
+           strftime(booking_date, '%Y-%m-%d') || chr(9) || CAST(amount AS VARCHAR) || chr(9)
+           || coalesce(party_name1, 'NULL') || chr(9) || coalesce(purpose1, 'NULL') || chr(9)
+           || coalesce(purpose2, 'NULL') || chr(10), '' ORDER BY booking_date DESC, amount, entry_id) AS body
+  FROM rb GROUP BY ALL
+)
+SELECT w.account_no, w.mail_to, 'Account-info ' || w.account_no || ': ' || coalesce(subj.lines, '') AS subject,
+       coalesce(body.body, '') AS body
+FROM watched_accounts w LEFT JOIN subj USING (account_no) LEFT JOIN body USING (account_no)
+"""
