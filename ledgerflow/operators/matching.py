@@ -31,6 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from ledgerflow.functions.columns import purpose_key
 from ledgerflow.operators.normalise import DELIVERIES_SQL, arrival_struct
@@ -171,7 +172,7 @@ FOLD_SCHEMA = T.StructType([
 
 
 def _fold_partitions(aliases: set):
-    """Walk rows sorted by block and arrival; within a block keep a row
+    """Walk rows sorted by block, date segment and arrival; within a segment keep a row
     unless it matches an earlier kept row (the later row is the new one; its
     value date is probed). Dropped rows report the earliest kept row they
     match. Only the kept rows of the current block are held in memory."""
@@ -187,7 +188,7 @@ def _fold_partitions(aliases: set):
             out = []
             for r in pdf.to_dict("records"):
                 r = {k: clean(v) for k, v in r.items()}
-                key = (r["account_no"], r["entry_type"], r["amount"])
+                key = (r["account_no"], r["entry_type"], r["amount"], r["segment"])
                 if key != block:
                     block, kept_on = key, {}
                 dates = [r["booking_date"]]
@@ -222,6 +223,36 @@ def _alias_set(aliases: DataFrame) -> set:
     return pairs
 
 
+def with_date_segments(rows: DataFrame) -> DataFrame:
+    """Number the date segments of each block: a row spans its booking and
+    value dates, and overlapping spans chain into one segment. A row only
+    probes its own two dates and is only found on its booking date, so rows of
+    different segments never meet and each segment folds on its own. A block
+    booked daily with equal dates splits into one segment per day.
+
+    Segments come from the distinct spans of a block (bounded by its dates,
+    not its rows): sorted by start, a span opens a segment when it starts after
+    every earlier span ends. A block with a missing booking date stays one
+    segment, because such rows meet each other on the missing date.
+    """
+    lo = F.when(F.col("booking_date").isNotNull(), F.least("booking_date", "value_date"))
+    hi = F.when(F.col("booking_date").isNotNull(), F.greatest("booking_date", "value_date"))
+    spans = rows.select(*BLOCK, lo.alias("span_lo"), hi.alias("span_hi")).distinct()
+    ordered = Window.partitionBy(*BLOCK).orderBy("span_lo", "span_hi")
+    reach = F.max("span_hi").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(reach.isNull() | (F.col("span_lo") > reach), 1).otherwise(0)
+    missing = F.max(F.col("span_lo").isNull().cast("int")).over(Window.partitionBy(*BLOCK))
+    numbered = spans.withColumn("opens", opens).select(
+        *BLOCK, "span_lo", "span_hi",
+        F.when(missing == 1, F.lit(0)).otherwise(
+            F.sum("opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0))).alias("segment"))
+    keyed = rows.withColumn("span_lo", lo).withColumn("span_hi", hi)
+    keys = BLOCK + ["span_lo", "span_hi"]
+    return keyed.alias("r").join(
+        numbered.alias("s"), [F.col("r." + c).eqNullSafe(F.col("s." + c)) for c in keys], "inner"
+    ).select("r.*", "s.segment").drop("span_lo", "span_hi")
+
+
 def batch_fold(batch: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per delivery: kept or not under the in-batch rule, and for dropped rows
     the earliest kept row it matches with that pair's code.
@@ -232,9 +263,11 @@ def batch_fold(batch: DataFrame, aliases: DataFrame) -> DataFrame:
     2. A first member with no earlier row in its block on its booking or
        value date cannot be blocked; blocks where every row is like that are
        kept without folding.
-    3. Remaining rows are hash-partitioned by block (account, type, amount),
-       sorted by block and arrival inside each partition and folded in one
-       streaming pass per partition, carrying only the compared fields.
+    3. Remaining rows are split into date segments of their block
+       (``with_date_segments``), hash-partitioned by block and segment,
+       sorted by block, segment and arrival inside each partition and folded
+       in one streaming pass per partition, carrying only the compared
+       fields. A hot block spread over many days thus folds in many tasks.
     """
     rows = with_match_fields(batch).withColumn("arrival", arrival_struct())
     cls = BLOCK + MATCH_FIELDS + ["value_date"]
@@ -256,7 +289,8 @@ def batch_fold(batch: DataFrame, aliases: DataFrame) -> DataFrame:
         *BLOCK, *ARRIVAL_ORDER, "value_date", *MATCH_FIELDS, F.coalesce(F.col("busy"), F.lit(False)).alias("busy")))
 
     ship_package(batch.sparkSession)
-    ordered = flagged.filter("busy").drop("busy").repartition(*BLOCK).sortWithinPartitions(*BLOCK, *ARRIVAL_ORDER)
+    segmented = with_date_segments(flagged.filter("busy").drop("busy"))
+    ordered = segmented.repartition(*BLOCK, "segment").sortWithinPartitions(*BLOCK, "segment", *ARRIVAL_ORDER)
     folded = ordered.mapInPandas(_fold_partitions(_alias_set(aliases)), FOLD_SCHEMA)
     simple = flagged.filter(~F.col("busy")).select(
         *DELIVERY_KEY, F.lit(True).alias("kept"), F.lit(None).cast("string").alias("matched_source_file"),

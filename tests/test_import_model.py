@@ -1,5 +1,5 @@
-"""Import jobs against a brute-force sequential model of the reference
-behaviour: read deliveries one by one in arrival order, look up candidates,
+"""Import jobs against a brute-force sequential model of the import
+rule: read deliveries one by one in arrival order, look up candidates,
 compare, and insert before the next lookup."""
 
 from collections import defaultdict

@@ -1,6 +1,7 @@
 """The tolerant duplicate rule, stored-ledger matching and the in-batch fold."""
 
 import datetime as dt
+import decimal
 
 import pytest
 
@@ -107,3 +108,37 @@ def test_normalise_forms(spark):
     assert (a.account_no, a.journal_no, a.booking_key, a.booking_text) == ("0000004711", "0007", "005", "LASTSCHRIFT")
     assert (a.party_name1, a.currency, a.purpose) == (None, "DEM", ["A", None, "B"])
     assert (b.account_no, b.currency, len(b.reference)) == ("bAR ", "EUR", 27)
+
+
+def test_date_segments_chain_overlapping_spans(spark):
+    cols = "account_no string, entry_type string, amount decimal(15,2), booking_date date, value_date date, n int"
+    d = dt.date
+    rows = [
+        ("A", "B", 1, d(2024, 3, 1), d(2024, 3, 3), 0),   # spans 1..3
+        ("A", "B", 1, d(2024, 3, 3), None, 1),            # touches the first at day 3
+        ("A", "B", 1, d(2024, 3, 5), d(2024, 3, 4), 2),   # 4..5, apart from 1..3
+        ("A", "B", 1, d(2024, 3, 9), d(2024, 3, 9), 3),   # alone
+        ("A", "B", 1, d(2024, 3, 9), d(2024, 3, 9), 4),   # same day as the row before
+        ("C", "B", 1, d(2024, 3, 1), None, 5),            # a missing booking date in the block
+        ("C", "B", 1, None, d(2024, 3, 20), 6),           # keeps the whole block in one segment
+        ("C", "B", 1, d(2024, 3, 30), None, 7),
+    ]
+    frame = spark.createDataFrame([(a, t, decimal.Decimal(x), b, v, n) for a, t, x, b, v, n in rows], cols)
+    seg = {r.n: r.segment for r in matching.with_date_segments(frame).collect()}
+    assert len(seg) == len(rows)
+    assert seg[0] == seg[1] != seg[2] != seg[3] == seg[4]
+    assert len({seg[0], seg[2], seg[3]}) == 3
+    assert seg[5] == seg[6] == seg[7]
+
+
+def test_fold_matches_across_days_inside_a_segment(spark, aliases):
+    # The later row's value date reaches the earlier row's booking date, so
+    # both land in one segment and the later row is dropped.
+    rows = [{**NEW, "booking_date": "2024-03-04", "value_date": "2024-03-04", "source_file": "f", "source_pos": 0},
+            {**NEW, "booking_date": "2024-03-05", "value_date": "2024-03-04", "source_file": "f", "source_pos": 1},
+            {**NEW, "booking_date": "2024-03-20", "value_date": "2024-03-20", "source_file": "f", "source_pos": 2},
+            {**NEW, "booking_date": "2024-03-20", "value_date": "2024-03-20", "purpose": ["RENT  MARCH"],
+             "source_file": "f", "source_pos": 3}]
+    batch = normalise.prepared_batch(incoming_frame(spark, rows))
+    got = {r.source_pos: r.kept for r in matching.batch_fold(batch, aliases).collect()}
+    assert got == {0: True, 1: False, 2: True, 3: False}
