@@ -13,19 +13,25 @@ from pyspark.sql import functions as F
 WINDOW = 3
 
 
-def _windows(lines: Column) -> Column:
+def _numbered(text_col: str) -> Column:
+    """(line number, hash) of each line that isn't blank."""
+    lines = F.transform(F.split(text_col, "\n", -1), lambda line, i: F.struct(
+        i.alias("i"), F.when(F.trim(line) != "", F.xxhash64(F.trim(line))).alias("h")))
+    return F.filter(lines, lambda x: x["h"].isNotNull())
+
+
+def _windows(numbered: str) -> Column:
     """(first line, last line, two hashes) of each window; blank lines don't count but may lie inside one."""
-    numbered = F.filter(F.transform(lines, lambda line, i: F.struct(
-        i.alias("i"), F.when(F.trim(line) != "", F.xxhash64(F.trim(line))).alias("h"))), lambda x: x["h"].isNotNull())
+    shifted = F.arrays_zip(*[F.slice(numbered, k + 1, F.size(numbered)) for k in range(WINDOW)])
+    whole = F.filter(shifted, lambda w: w[str(WINDOW - 1)].isNotNull())
 
-    def window(first: Column) -> Column:
-        part = [F.get(numbered, first + k) for k in range(WINDOW)]
+    def window(w: Column) -> Column:
+        part = [w[str(k)] for k in range(WINDOW)]
         return F.struct(part[0]["i"].alias("start"), part[-1]["i"].alias("end"),
                         F.xxhash64(*[p["h"] for p in part]).alias("h1"),
                         F.xxhash64(F.lit(1), *[p["h"] for p in reversed(part)]).alias("h2"))
 
-    return F.when(F.size(numbered) >= WINDOW,
-                  F.transform(F.sequence(F.lit(0), F.size(numbered) - WINDOW), window))
+    return F.transform(whole, window)
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -34,9 +40,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``doc`` is a struct of the id and a hash of the text, as made by
     ``document_key``. Only hashes and positions are shuffled.
     """
-    windows = (docs.select(document_key(id_col, text_col).alias("doc"),
-                           F.explode(_windows(F.split(text_col, "\n", -1))).alias("w"))
-               .select("doc", "w.*"))
+    windows = (docs.select(document_key(id_col, text_col).alias("doc"), _numbered(text_col).alias("numbered"))
+               .select("doc", F.explode(_windows("numbered")).alias("w")).select("doc", "w.*"))
     first = (windows.groupBy("h1", "h2")
              .agg(F.min(F.struct("doc", "start", "end")).alias("kept"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").drop("n"))
@@ -64,10 +69,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     found = repeated_lines(docs, id_col, text_col)
     whole = docs.select(F.struct("*").alias("row"), document_key(id_col, text_col).alias("doc"))
-    joined = whole.join(found, "doc", "left")
-    lines = F.split(F.col("row")[text_col], "\n", -1)
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed"))
+    joined = whole.join(found, "doc", "left").withColumn(
+        "lines", F.when(F.col("removed").isNotNull(), F.split(F.col("row")[text_col], "\n", -1)))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("removed"))
     text = F.when(F.col("removed").isNull(), F.col("row")[text_col]).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
+        F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n"))
     columns = [text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != "lines_removed"]
     return joined.select(*columns, F.coalesce(F.size("removed"), F.lit(0)).cast("bigint").alias("lines_removed"))
