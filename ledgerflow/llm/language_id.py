@@ -28,6 +28,7 @@ SYMBOLS = 64            # 0 stands for everything between words, 1 to 26 for a t
 TEXTS_PER_LANGUAGE = 5000
 UNKNOWN = "und"
 LEAST_LIKENESS = 0.05   # chance alone gives about 0.03; below, a text is in none of the learned languages
+SHORT_TEXT = 200        # characters; a shorter text has too few letters to be told from chance
 
 
 @lru_cache(maxsize=1)
@@ -150,10 +151,11 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 def keep_known_languages(docs: DataFrame, least: float = LEAST_LIKENESS) -> DataFrame:
     """The documents written in a learned language.
 
-    Texts without letters go, and texts whose profile is like no prototype.
+    Texts without letters go, and texts, unless short, whose profile is like no prototype.
     Expects doc_id, text and lang; all columns are kept, lang as it was.
     """
     ship_package(docs.sparkSession)
     language = predictor(docs.sparkSession, learn_prototypes(docs.where(~held_out())))
     judged = docs.select(F.struct("*").alias("row"), language("text").alias("p"))
-    return judged.where((F.col("p.lang_pred") != UNKNOWN) & (F.col("p.score") >= least)).select("row.*")
+    return judged.where((F.col("p.lang_pred") != UNKNOWN) & (
+        (F.col("p.score") >= least) | (F.length("row.text") < SHORT_TEXT))).select("row.*")
