@@ -25,8 +25,6 @@ by prefix, so the rule is neither symmetric nor transitive.
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,10 +72,11 @@ def rule_code(n: str = "n_", o: str = "o_", alias_col: str = "is_alias") -> F.Co
     return code.when(~prefix, F.lit(-900)).otherwise(F.lit(900))
 
 
-def rule_code_py(new: dict, old: dict, aliases: set) -> int:
-    """The same rule for one pair of plain values (used inside the batch fold)."""
+def rule_code_py(new: dict, old: dict) -> int:
+    """The same rule for one pair of plain values (used inside the batch fold);
+    a row carries the codes of its bank's merged banks."""
     nb, ob = new["bank_code"], old["bank_code"]
-    alias = (nb, ob) in aliases
+    alias = new["merged_codes"] is not None and ob in new["merged_codes"]
     if nb != ob and not alias:
         return -20
     if alias and new["booking_date"] == old["booking_date"]:
@@ -123,7 +122,7 @@ def candidate_pairs(batch: DataFrame, ledger: DataFrame, with_fields: bool = Fal
     else:
         stored = stored.filter(F.col("booking_date").between(F.lit(lo), F.lit(hi)))
     stored = stored.select(*[F.col(c).alias("o_" + c) for c in dict.fromkeys(stored_cols)])
-    cond = [probes[c] == stored["o_" + c] for c in BLOCK] + [probes["probe_date"] == stored["o_booking_date"]]
+    cond = [probes[c].eqNullSafe(stored["o_" + c]) for c in BLOCK] + [probes["probe_date"] == stored["o_booking_date"]]
     pairs = probes.join(stored, cond, "inner")
     if not with_fields:
         return pairs.select(*DELIVERY_KEY, F.col("o_entry_id").alias("entry_id"))
@@ -171,7 +170,7 @@ FOLD_SCHEMA = T.StructType([
 ])
 
 
-def _fold_partitions(aliases: set):
+def _fold_partitions():
     """Walk rows sorted by block, date segment and arrival; within a segment keep a row
     unless it matches an earlier kept row (the later row is the new one; its
     value date is probed). Dropped rows report the earliest kept row they
@@ -197,7 +196,7 @@ def _fold_partitions(aliases: set):
                 candidates = sorted((k for d in dates for k in kept_on.get(d, ())), key=lambda k: k["_order"])
                 hit = None
                 for k in candidates:
-                    code = rule_code_py(r, k, aliases)
+                    code = rule_code_py(r, k)
                     if code in DUPLICATE_CODES:
                         hit = (k, code)
                         break
@@ -212,15 +211,11 @@ def _fold_partitions(aliases: set):
     return run
 
 
-def _alias_set(aliases: DataFrame) -> set:
-    rows = aliases.select("bank_code", "alias_code").limit(MAX_ALIAS_ROWS + 1).collect()
-    if len(rows) > MAX_ALIAS_ROWS:
-        raise ValueError("bank alias table is larger than expected for a merged-bank list")
-    pairs = set()
-    for r in rows:
-        pairs.add((r[0], r[1]))
-        pairs.add((r[1], r[0]))
-    return pairs
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list, how: str = "inner") -> DataFrame:
+    """Join on equal keys where a missing value equals a missing value."""
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    return left.join(renamed, [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys], how).drop(
+        *[f"_right_{k}" for k in keys])
 
 
 def with_date_segments(rows: DataFrame) -> DataFrame:
@@ -283,15 +278,16 @@ def batch_fold(batch: DataFrame, aliases: DataFrame) -> DataFrame:
     # Earliest arrival per block and booking date, to find rows that could be blocked.
     earliest = reps.groupBy(*BLOCK, F.col("booking_date").alias("d")).agg(F.min("arrival").alias("first_on_day"))
     probes = reps.select(*BLOCK, "arrival", F.explode(_probe_dates()).alias("d"))
-    blocked_risk = probes.join(earliest, BLOCK + ["d"], "inner").filter(F.col("first_on_day") < F.col("arrival"))
+    blocked_risk = _join_null_safe(probes, earliest, BLOCK + ["d"]).filter(F.col("first_on_day") < F.col("arrival"))
     busy_blocks = blocked_risk.select(*BLOCK).distinct().withColumn("busy", F.lit(True))
-    flagged = materialise(reps.join(busy_blocks, BLOCK, "left").select(
+    flagged = materialise(_join_null_safe(reps, busy_blocks, BLOCK, "left").select(
         *BLOCK, *ARRIVAL_ORDER, "value_date", *MATCH_FIELDS, F.coalesce(F.col("busy"), F.lit(False)).alias("busy")))
 
     ship_package(batch.sparkSession)
-    segmented = with_date_segments(flagged.filter("busy").drop("busy"))
+    merged = alias_pairs(aliases).groupBy("bank_code").agg(F.collect_set("alias_code").alias("merged_codes"))
+    segmented = with_date_segments(flagged.filter("busy").drop("busy")).join(merged, "bank_code", "left")
     ordered = segmented.repartition(*BLOCK, "segment").sortWithinPartitions(*BLOCK, "segment", *ARRIVAL_ORDER)
-    folded = ordered.mapInPandas(_fold_partitions(_alias_set(aliases)), FOLD_SCHEMA)
+    folded = ordered.mapInPandas(_fold_partitions(), FOLD_SCHEMA)
     simple = flagged.filter(~F.col("busy")).select(
         *DELIVERY_KEY, F.lit(True).alias("kept"), F.lit(None).cast("string").alias("matched_source_file"),
         F.lit(None).cast("bigint").alias("matched_source_pos"), F.lit(0).alias("rule_code"))
@@ -354,14 +350,6 @@ def import_audit(batch: DataFrame, ledger: DataFrame, aliases: DataFrame, dry_ru
     )
 
 
-def as_date(value) -> dt.date:
-    if isinstance(value, dt.datetime):
-        return value.date()
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(str(value)[:10])
-
-
 def possible_double_payments(batch: DataFrame) -> DataFrame:
     """Bookings delivered at two or more positions of one file with every
     imported field equal; the import keeps only one of them."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.schema import ENTRY_SCHEMA, IMPORTED_FIELDS
+from ledgerflow.schema import IMPORTED_FIELDS
 
 LINE_FORMATS = ["csv", "aqm", "aqb-tran", "aqb-bal"]
 REJECT_COLUMNS = ["source_file", "inbox_format", "position", "reason", "record"]
@@ -33,10 +33,10 @@ def read_statement_lines(files: DataFrame, formats: list[str] | None = None) ->
     """Ordered lines of line-based statement files: split at LF, one trailing
     CR removed, empty and all-blank lines dropped; line_no counts every
     physical line from 1."""
-    decoded = decode_statement_files(files).filter(F.col("inbox_format").isin(*(formats or LINE_FORMATS)))
+    decoded = decode_statement_files(files.filter(F.col("inbox_format").isin(*(formats or LINE_FORMATS))))
     lines = decoded.select("source_file", "inbox_format", "arrived_at",
                            F.posexplode(F.split(F.col("text"), "\n")).alias("pos", "raw"))
-    line = F.regexp_replace(F.col("raw"), "\r$", "")
+    line = F.regexp_replace(F.col("raw"), r"\r\z", "")
     return lines.select(
         "source_file", "inbox_format", "arrived_at",
         (F.col("pos") + 1).cast("bigint").alias("line_no"), line.alias("line"),
@@ -116,10 +116,6 @@ def rejects_frame(df: DataFrame, fmt: str, position: str, reason: F.Column, reco
                      F.col(record).alias("record"))
 
 
-def empty_entries(spark) -> DataFrame:
-    return spark.createDataFrame([], ENTRY_SCHEMA)
-
-
 # DuckDB statements of the decoded files and their line scan, for checking the
 # readers. The ISO-8859-1 fallback turns each byte (two hex digits) into the
 # character of the same code.

@@ -142,3 +142,12 @@ def test_fold_matches_across_days_inside_a_segment(spark, aliases):
     batch = normalise.prepared_batch(incoming_frame(spark, rows))
     got = {r.source_pos: r.kept for r in matching.batch_fold(batch, aliases).collect()}
     assert got == {0: True, 1: False, 2: True, 3: False}
+
+
+def test_second_import_without_account_appends_nothing(spark, aliases):
+    common = dict(bank_code="10000000", entry_type="B", booking_date="2026-07-01", amount="5", source_file="f")
+    rows = [dict(common, source_pos=i, purpose=[text]) for i, text in enumerate(["AB", "AB1", "AB", "other"])]
+    store = LedgerStore(spark, new_run_dir(spark, "no-account"))
+    first = append_new_entries(incoming_frame(spark, rows), store, aliases).collect()
+    assert sorted(r.purpose[0] for r in first) == ["AB", "other"]
+    assert append_new_entries(incoming_frame(spark, rows), store, aliases).count() == 0

@@ -181,3 +181,39 @@ def test_legacy_tables(spark):
     assert texts[2].purpose is None
     entry = nested.ingest_legacy_tables(bookings, lines).collect()[0]
     assert (entry.currency, entry.party_bank) == ("DEM", "20000000")
+
+
+def test_one_carriage_return_is_removed(spark):
+    f = files(spark, ("inbound.csv/c.csv", "csv", "a\r\r\nb\r\n", "utf-8"))
+    assert sorted(r.line for r in statements.read_statement_lines(f).collect()) == ["a\r", "b"]
+
+
+def test_balance_of_zero_is_an_entry(spark):
+    line = "\t".join(["1", "10000000", "4711", "", "", "05.01.2001", "", "0.00", "EUR", "", "", "", ""]) + "\n"
+    entries, rejects = delimited.ingest_balance_export(files(spark, ("inbound.aqb-bal/z", "aqb-bal", line, "utf-8")))
+    assert [(r.entry_type, r.amount) for r in entries.collect()] == [("E", Decimal("0.00"))]
+    assert rejects.count() == 0
+
+
+def test_booking_stays_when_its_balance_cannot_be_read(spark):
+    text = ("4711;10000000;05.01.2001;;EUR;03.01.2001;;12;Miete;-500,00;EUR\n"
+            "4711;10000000;40.01.2001;1,00;EUR;04.01.2001;;12;Strom;-50,00;EUR\n")
+    entries, rejects = delimited.ingest_bank_csv(files(spark, ("inbound.csv/d.csv", "csv", text, "utf-8")))
+    assert [(r.entry_type, r.amount) for r in entries.sort("source_pos").collect()] == [
+        ("B", Decimal("-500.00")), ("B", Decimal("-50.00"))]
+    assert [r.reason for r in rejects.sort("position").collect()] == ["bad balance", "bad statement date"]
+
+
+def test_mt940_framings_give_the_same_entries(spark):
+    records = [":20:X", ":25:10000000/4711", ":60F:C010102EUR100,00", ":61:0101030103DR5,00NTRFNONREF", ":86:177?00Kauf?20Brot",
+               " und Milch", ":62F:C010103EUR95,00", "left over", "-"]
+    by_mark, by_line = (mt940.ingest_mt940(files(spark, ("inbound.btx/x", "btx", end.join(records) + end, "utf-8"))) for end in ("@@", "\r\n"))
+    plain = lambda frame: sorted(map(str, frame.collect()))
+    assert plain(by_mark[0]) == plain(by_line[0]) and by_line[0].count() == 3
+    assert [r.reason for r in by_line[1].collect()] == [r.reason for r in by_mark[1].collect()] == ["stray text"]
+
+
+def test_mt940_extension_over_several_lines(spark):
+    records = [":25:10000000/4711", ":61:0101030103DR5,00NTRFNONREF", ":NS:01" + "Brot".ljust(140), "02" + "Milch".ljust(140), "", "-"]
+    entries, rejects = mt940.ingest_mt940(files(spark, ("inbound.btx/y", "btx", "\n".join(records) + "\n", "utf-8")))
+    assert [r.purpose for r in entries.collect()] == [["Brot", "Milch"]] and rejects.count() == 0
