@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import (annotations, balances, categories, digest, export, matching, normalise, recurring,
-                                  reports, suggest)
+from ledgerflow.operators import (annotations, balances, categories, digest, export, matching, normalise, positions,
+                                  recurring, reports, suggest)
 from ledgerflow.plans import importing, inbox, setup
 from ledgerflow.plans.store import LedgerStore
 from ledgerflow.schema import INCOMING_COLUMNS, LEDGER_SCHEMA
@@ -402,6 +402,21 @@ def monthly_cashflow(spark: SparkSession, root: str) -> DataFrame:
     return balances.monthly_cashflow(_ledger(spark, root))
 
 
+def total_balance_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Total balance over all accounts at each month's end."""
+    return positions.total_balance_by_month(_ledger(spark, root))
+
+
+def overdrawn_periods(spark: SparkSession, root: str) -> DataFrame:
+    """When each account was overdrawn, and how deep."""
+    return positions.overdrawn_periods(_ledger(spark, root))
+
+
+def category_budget_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly spending against the budgets that users set."""
+    return positions.category_budget_report(_ledger(spark, root), spark.read.parquet(table_path(root, "category_budgets")))
+
+
 def recurring_payments(spark: SparkSession, root: str) -> DataFrame:
     """Standing orders and direct debits with their next expected date."""
     return recurring.recurring_payments(_ledger(spark, root))

@@ -91,18 +91,21 @@ def running_balance(ledger: DataFrame) -> DataFrame:
     )
 
 
-def month_end_balances(ledger: DataFrame) -> DataFrame:
-    """Last balance of each account, bank and month with kept rows.
+def day_end_balances(ledger: DataFrame) -> DataFrame:
+    """Balance of each account and bank at the end of each day with kept rows.
 
     The last row of a day has the day's smallest entry type; its running sum
-    inside the day is the whole day total, so month ends come straight from
-    the day summaries.
+    inside the day is the whole day total, so it comes straight from the day
+    summaries.
     """
-    kept = balance_rows(ledger).select(*DAY, "entry_type", "amount")
-    days = day_summaries(kept)
+    days = day_summaries(balance_rows(ledger).select(*DAY, "entry_type", "amount"))
     day_balance = F.col("prev_total") + F.col("day_total") - _base(F.col("day_ends_at_closing") == 1)
-    days = days.select(*DAY, day_balance.cast(BALANCE).alias("day_balance"))
-    return days.groupBy(
+    return days.select(*DAY, day_balance.cast(BALANCE).alias("day_balance"))
+
+
+def month_end_balances(ledger: DataFrame) -> DataFrame:
+    """Last balance of each account, bank and month with kept rows."""
+    return day_end_balances(ledger).groupBy(
         *ACCOUNT,
         F.year("booking_date").alias("year"),
         F.month("booking_date").alias("month"),

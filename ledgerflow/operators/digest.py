@@ -46,6 +46,10 @@ def _as_date(as_of) -> F.Column:
 def recent_bookings(ledger: DataFrame, watched: DataFrame, as_of="2026-06-30", days: int = 7) -> DataFrame:
     """Bookings of watched accounts dated ``as_of - days`` or later (no upper
     bound), newest first, then by amount."""
+    return _recent(ledger, watched, as_of, days).orderBy("account_no", F.desc("booking_date"), "amount", "entry_id")
+
+
+def _recent(ledger: DataFrame, watched: DataFrame, as_of, days: int) -> DataFrame:
     since = F.date_sub(_as_date(as_of), days)
     rows = ledger.filter((F.col("entry_type") == "B") & (F.col("booking_date") >= since))
     rows = rows.join(_watched_ids(watched), "account_no", "left_semi")
@@ -53,7 +57,7 @@ def recent_bookings(ledger: DataFrame, watched: DataFrame, as_of="2026-06-30", d
         "entry_id", "account_no", "booking_date", "amount", "party_name1",
         F.get(F.col("purpose"), 0).alias("purpose1"),
         F.get(F.col("purpose"), 1).alias("purpose2"),
-    ).orderBy("account_no", F.desc("booking_date"), "amount", "entry_id")
+    )
 
 
 def _null_text(c) -> F.Column:
@@ -75,7 +79,7 @@ def account_digest(ledger: DataFrame, watched: DataFrame, as_of="2026-06-30", da
     subject_parts = balances.groupBy("account_no").agg(F.sort_array(F.collect_list("b")).alias("bs")).select(
         "account_no", F.array_join(F.transform("bs", lambda x: x["line"]), "\n").alias("balance_lines"))
 
-    recent = recent_bookings(ledger, watched, as_of, days)
+    recent = _recent(ledger, watched, as_of, days)
     line = F.concat(
         F.concat_ws("\t",
                     F.date_format("booking_date", "yyyy-MM-dd"), amount_text("amount"),

@@ -10,7 +10,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ["ledger_entries", "incoming_entries", "statement_files", "account_contexts", "legacy_bookings",
-          "legacy_text_lines", "annotation_edits", "cash_rows", "watched_accounts", "bank_aliases"]
+          "legacy_text_lines", "annotation_edits", "cash_rows", "watched_accounts", "bank_aliases",
+          "category_budgets"]
 
 
 def data_root(scale: str) -> str:
