@@ -141,14 +141,24 @@ def read_ledger_job(spark: SparkSession, root: str) -> DataFrame:
     return _ledger(spark, root)
 
 
-def apply_annotations(spark: SparkSession, root: str) -> DataFrame:
-    """The ledger with users' latest edits applied."""
-    return _edited_ledger(spark, root)
+def apply_annotations(spark: SparkSession, root: str, store_location: str | None = None) -> DataFrame:
+    """Store the ledger with users' latest edits applied as its new version."""
+    store = _store(spark, root, store_location)
+    store.publish(annotations.apply_annotations(store.read(), read_table(spark, root, "annotation_edits")), whole=True)
+    return store.read()
 
 
-def upsert_cash_entries(spark: SparkSession, root: str) -> DataFrame:
-    """The ledger after inserting or replacing hand-entered cash rows."""
-    return annotations.upsert_cash_entries(_ledger(spark, root), read_table(spark, root, "cash_rows"))
+def upsert_cash_entries(spark: SparkSession, root: str, store_location: str | None = None) -> DataFrame:
+    """Store the ledger with hand-entered cash rows inserted or replaced as its new version."""
+    store = _store(spark, root, store_location)
+    store.publish(annotations.upsert_cash_entries(store.read(), read_table(spark, root, "cash_rows")), whole=True)
+    return store.read()
+
+
+def full_ledger_update(spark: SparkSession, root: str, store_location: str | None = None) -> DataFrame:
+    """The stored ledger after users' edits, cash rows and the new download."""
+    return importing.update_ledger(_store(spark, root, store_location), read_table(spark, root, "annotation_edits"),
+                                   read_table(spark, root, "cash_rows"), _incoming(spark, root), _aliases(spark, root))
 
 
 # Import and duplicate matching ---------------------------------------------------
@@ -219,8 +229,7 @@ def append_new_entries(spark: SparkSession, root: str, store_location: str | Non
 
     Without a location a fresh store is made in the session's work folder, so
     each call shows what one import appends."""
-    location = store_location or new_run_dir(spark, "ledger-store")
-    store = LedgerStore(spark, location, base=[table_path(root, "ledger_entries")])
+    store = _store(spark, root, store_location)
     return importing.append_new_entries(_incoming(spark, root), store, _aliases(spark, root))
 
 
@@ -311,8 +320,7 @@ def inbox_file_status(spark: SparkSession, root: str) -> DataFrame:
 def inbox_import(spark: SparkSession, root: str, store_location: str | None = None) -> DataFrame:
     """Drain the inbox into a ledger store over the stored ledger; returns
     the appended rows."""
-    location = store_location or new_run_dir(spark, "ledger-store")
-    store = LedgerStore(spark, location, base=[table_path(root, "ledger_entries")])
+    store = _store(spark, root, store_location)
     return inbox.import_inbox(_files(spark, root), read_table(spark, root, "account_contexts"), store,
                               _aliases(spark, root))
 
@@ -342,8 +350,9 @@ def export_sql_script(spark: SparkSession, root: str, table: str = "ledger") ->
 
 # Setup, scheduled run and streams ----------------------------------------------------
 
-def _store(spark: SparkSession, root: str) -> LedgerStore:
-    return LedgerStore(spark, new_run_dir(spark, "ledger-store"), base=[table_path(root, "ledger_entries")])
+def _store(spark: SparkSession, root: str, location: str | None = None) -> LedgerStore:
+    """A store over the stored ledger; without a location a fresh one in the session's work folder."""
+    return LedgerStore(spark, location or new_run_dir(spark, "ledger-store"), base=[table_path(root, "ledger_entries")])
 
 
 def ledger_setup(spark: SparkSession, root: str, name: str = "ledger") -> DataFrame:
@@ -359,9 +368,11 @@ def scheduled_run(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFra
         _aliases(spark, root), as_of)
 
 
-def stream_append_entries(spark: SparkSession, root: str) -> DataFrame:
-    """Append the download batch read as a stream; returns the appended rows."""
-    store = _store(spark, root)
+def stream_append_entries(spark: SparkSession, root: str, store_location: str | None = None) -> DataFrame:
+    """Append the download batch read as a stream; returns the appended rows.
+
+    Started again with the same location, it goes on where it stopped."""
+    store = _store(spark, root, store_location)
     query = streams.stream_append_entries(spark, table_path(root, "incoming_entries"), store, _aliases(spark, root),
                                           store.location + "/_checkpoint")
     query.awaitTermination()
@@ -380,9 +391,11 @@ def stream_category_totals(spark: SparkSession, root: str) -> DataFrame:
     return streams.latest_totals(spark, run + "/totals")
 
 
-def inbox_stream_import(spark: SparkSession, root: str) -> DataFrame:
-    """Import statement files as a stream; returns the file-status record."""
-    store = _store(spark, root)
+def inbox_stream_import(spark: SparkSession, root: str, store_location: str | None = None) -> DataFrame:
+    """Import statement files as a stream; returns the file-status record.
+
+    Started again with the same location, it goes on where it stopped."""
+    store = _store(spark, root, store_location)
     status = store.location + "/_file_status"
     query = streams.stream_inbox(spark, table_path(root, "statement_files"), store, _aliases(spark, root),
                                  store.location + "/_checkpoint", status)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.ids import assign_ids
 from ledgerflow.operators.matching import surviving_entries
-from ledgerflow.operators.normalise import prepared_batch
+from ledgerflow.operators.annotations import apply_annotations, upsert_cash_entries
+from ledgerflow.operators.normalise import distinct_deliveries, prepared_batch
 from ledgerflow.plans.store import LedgerStore
 from ledgerflow.session import materialise
 from ledgerflow.schema import ANNOTATION_FIELDS, ARRIVAL_ORDER, LEDGER_COLUMNS
@@ -23,19 +24,32 @@ def to_ledger_rows(entries: DataFrame, first_id: int) -> DataFrame:
     return with_ids.select(*[extra[c].alias(c) if c in extra else F.col(c) for c in LEDGER_COLUMNS])
 
 
-def plan_append(incoming: DataFrame, ledger: DataFrame, aliases: DataFrame, first_id: int) -> DataFrame:
+def plan_append(incoming: DataFrame, ledger: DataFrame, aliases: DataFrame, first_id: int,
+                normalised: bool = False) -> DataFrame:
     """The rows an import would append, without writing them."""
-    batch = materialise(prepared_batch(incoming))
+    batch = materialise(distinct_deliveries(incoming) if normalised else prepared_batch(incoming))
     return to_ledger_rows(surviving_entries(batch, ledger, aliases), first_id)
 
 
-def append_new_entries(incoming: DataFrame, store: LedgerStore, aliases: DataFrame) -> DataFrame:
-    """Normalise, drop stored and repeated entries, assign ids, publish.
+def append_new_entries(incoming: DataFrame, store: LedgerStore, aliases: DataFrame, normalised: bool = False) -> DataFrame:
+    """Normalise (unless the readers have), drop stored and repeated entries,
+    assign ids, publish.
 
     Returns the appended rows (empty when everything was already stored)."""
     ledger = store.read()
-    rows = plan_append(incoming, ledger, aliases, store.max_entry_id() + 1)
+    rows = plan_append(incoming, ledger, aliases, store.max_entry_id() + 1, normalised)
     published = store.publish(rows)
     if published is None:
         return rows.limit(0)
     return store.read_batch(published)
+
+
+def update_ledger(store: LedgerStore, edits: DataFrame, cash_rows: DataFrame, incoming: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Edits, then cash rows, then the new download; returns the whole ledger.
+
+    Edits and cash rows are published together as a new version before the
+    import, so the import compares with them and leaves them alone.
+    """
+    store.publish(upsert_cash_entries(apply_annotations(store.read(), edits), cash_rows), whole=True)
+    append_new_entries(incoming, store, aliases)
+    return store.read()

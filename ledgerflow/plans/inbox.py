@@ -69,6 +69,8 @@ def file_status(files: DataFrame) -> DataFrame:
 
 def import_inbox(files: DataFrame, contexts: DataFrame | None, store: LedgerStore, aliases: DataFrame) -> DataFrame:
     """Read, validate and normalise every delivered file, drop entries the
-    ledger already holds or the batch repeats, and append the rest."""
-    entries, _ = read_inbox(files, contexts)
-    return append_new_entries(materialise(entries), store, aliases)
+    ledger already holds or the batch repeats, and append the rest. Records that
+    can't be read go to the store's ``quarantine`` folder, with reasons."""
+    entries, rejects = read_inbox(files, contexts)
+    rejects.write.mode("append").parquet(f"{store.location}/quarantine")
+    return append_new_entries(materialise(entries), store, aliases, normalised=True)

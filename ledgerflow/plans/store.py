@@ -1,7 +1,9 @@
 """The ledger store: immutable Parquet batches published by one rename.
 
 Parquet has no UPDATE or MERGE, so stored rows never change. A store is a
-folder with a ``batches`` sub-folder; each import writes its rows to a staging
+folder with a ``batches`` sub-folder, whose folders are numbered in order: an
+import adds a ``batch``, and edits add a ``ledger``, a whole new version that
+takes the place of everything before it. Each writes its rows to a staging
 folder and publishes them with one directory rename, so readers see a batch
 whole or not at all and a rerun after a stop finds the published rows and
 appends nothing twice. Batch files are sorted by booking date and account
@@ -20,6 +22,10 @@ from ledgerflow.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
 from ledgerflow.sources.tables import check_ledger_shape
 
 
+def _number(path: str) -> int:
+    return int(path.rpartition("=")[2])
+
+
 class LedgerStore:
     def __init__(self, spark: SparkSession, location: str, base: list[str] | None = None):
         self.spark = spark
@@ -41,11 +47,13 @@ class LedgerStore:
         fs, p = self._fs(root)
         if not fs.exists(p):
             return []
-        names = sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
-        return [f"{root}/{n}" for n in names if n.startswith("batch=")]
+        names = [str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory()]
+        return [f"{root}/{n}" for n in sorted((n for n in names if n.startswith(("batch=", "ledger="))), key=_number)]
 
     def read(self) -> DataFrame:
         paths = self.base + self.batch_paths()
+        whole = [i for i, path in enumerate(paths) if path.rpartition("/")[2].startswith("ledger=")]
+        paths = paths[whole[-1]:] if whole else paths
         if not paths:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return check_ledger_shape(self.spark.read.parquet(*paths))
@@ -54,8 +62,9 @@ class LedgerStore:
         value = self.read().agg(F.max("entry_id")).first()[0]
         return int(value) if value is not None else 0
 
-    def publish(self, rows: DataFrame) -> str | None:
-        """Write rows as one new batch; returns its folder, or None if empty."""
+    def publish(self, rows: DataFrame, whole: bool = False) -> str | None:
+        """Write rows as one new batch, or as the whole ledger's new version;
+        returns its folder, or None if empty."""
         # Sorting inside each task (no shuffle) gives every Parquet row group a
         # narrow booking-date range, so the date-bounded candidate scan of
         # later imports skips most of the stored rows.
@@ -65,8 +74,8 @@ class LedgerStore:
         staged = self.spark.read.parquet(staging)
         if staged.limit(1).count() == 0:
             return None
-        number = len(self.batch_paths()) + 1
-        target = f"{self.location}/batches/batch={number:08d}"
+        number = max(map(_number, self.batch_paths()), default=0) + 1
+        target = f"{self.location}/batches/{'ledger' if whole else 'batch'}={number:08d}"
         fs, src = self._fs(staging)
         _, dst = self._fs(target)
         fs.mkdirs(dst.getParent())

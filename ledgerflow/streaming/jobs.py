@@ -105,7 +105,7 @@ def stream_inbox(spark: SparkSession, files_path: str, store: LedgerStore, alias
     source = stream_parquet(spark, files_path, STATEMENT_FILES_SCHEMA, max_files)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        importing.append_new_entries(inbox.read_inbox(batch)[0], store, aliases)
+        importing.append_new_entries(inbox.read_inbox(batch)[0], store, aliases, normalised=True)
         status = inbox.file_status(batch).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
         status.write.mode("overwrite").parquet(f"{status_path}/epoch={epoch_id:012d}")
 
