@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerflow.schema import PURPOSE_LINE_WIDTH, PURPOSE_LINES, TEXT_WIDTHS
+from ledgerflow.schema import PURPOSE_LINE_WIDTH, PURPOSE_LINES
 
 SATURDAY = 5  # weekday(): Monday = 0
 
@@ -91,17 +91,7 @@ def amount_text(c) -> Column:
     return col(c).cast("decimal(21,2)").cast("string")
 
 
-def signed_amount_text(c) -> Column:
-    """Two decimals with the sign always shown: +12.50, -3.00."""
-    v = col(c).cast("decimal(21,2)")
-    return F.concat(F.when(v < 0, F.lit("-")).otherwise(F.lit("+")), F.abs(v).cast("string"))
-
-
 def pad_left(c, width: int, fill: str = " ") -> Column:
     """Right-align to a minimum width; longer values are not cut."""
     c = col(c)
     return F.when(F.length(c) >= width, c).otherwise(F.lpad(c, width, fill))
-
-
-def text_widths_cut() -> dict[str, Column]:
-    return {name: cut(blank_to_null(F.col(name)), width) for name, width in TEXT_WIDTHS.items()}

@@ -17,7 +17,7 @@ from ledgerflow.plans.store import LedgerStore
 from ledgerflow.schema import INCOMING_COLUMNS, LEDGER_SCHEMA
 from ledgerflow.streaming import jobs as streams
 from ledgerflow.session import materialise, new_run_dir
-from ledgerflow.sources import delimited, mt940, nested, statements
+from ledgerflow.sources import delimited, mt940, mt940_lines, nested, statements
 from ledgerflow.sources.tables import read_ledger, read_table, table_path
 
 AS_OF = "2026-06-30"
@@ -239,6 +239,13 @@ def _files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "statement_files")
 
 
+def _readable(spark: SparkSession, read: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """A reader's entries; the records it could not read are written to a quarantine table in the work folder."""
+    entries, rejects = read
+    rejects.write.parquet(new_run_dir(spark, "quarantine"))
+    return entries
+
+
 def decode_statement_files(spark: SparkSession, root: str) -> DataFrame:
     """Every delivered file as Unicode text, with a UTF-8 validity flag."""
     return statements.decode_statement_files(_files(spark, root))
@@ -252,22 +259,22 @@ def read_statement_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_bank_csv(spark: SparkSession, root: str) -> DataFrame:
     """Bank CSV files as entries (bookings and statement balances)."""
-    return delimited.ingest_bank_csv(_files(spark, root))[0]
+    return _readable(spark, delimited.ingest_bank_csv(_files(spark, root)))
 
 
 def ingest_aqmoney_csv(spark: SparkSession, root: str) -> DataFrame:
     """Quoted ';' export files as booking entries."""
-    return delimited.ingest_aqmoney_csv(_files(spark, root))[0]
+    return _readable(spark, delimited.ingest_aqmoney_csv(_files(spark, root)))
 
 
 def ingest_transaction_export(spark: SparkSession, root: str) -> DataFrame:
     """Transaction export files as booking entries, leaked markers repaired."""
-    return delimited.ingest_transaction_export(_files(spark, root))[0]
+    return _readable(spark, delimited.ingest_transaction_export(_files(spark, root)))
 
 
 def ingest_balance_export(spark: SparkSession, root: str) -> DataFrame:
     """Balance export files as closing-balance entries."""
-    return delimited.ingest_balance_export(_files(spark, root))[0]
+    return _readable(spark, delimited.ingest_balance_export(_files(spark, root)))
 
 
 def ingest_account_context(spark: SparkSession, root: str) -> DataFrame:
@@ -304,7 +311,12 @@ def mt940_balances(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_mt940(spark: SparkSession, root: str) -> DataFrame:
     """MT940 files as balance and booking entries."""
-    return mt940.ingest_mt940(_files(spark, root))[0]
+    return _readable(spark, mt940.ingest_mt940(_files(spark, root)))
+
+
+def ingest_mt940_lines(spark: SparkSession, root: str) -> DataFrame:
+    """MT940 files with one record per line as balance and booking entries."""
+    return _readable(spark, mt940_lines.ingest_mt940_lines(read_table(spark, root, "mt940_files")))
 
 
 def quarantine_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -325,6 +337,18 @@ def inbox_import(spark: SparkSession, root: str, store_location: str | None = No
                               _aliases(spark, root))
 
 
+def retry_failed_files(spark: SparkSession, root: str, store_location: str | None = None) -> DataFrame:
+    """Run the inbox again for the files that failed; every file's latest status and number of attempts.
+
+    A store that has not read the inbox yet does so first."""
+    store = _store(spark, root, store_location)
+    files, aliases = _files(spark, root), _aliases(spark, root)
+    if inbox.latest_status(store) is None:
+        inbox.import_inbox(files, None, store, aliases)
+    inbox.import_inbox(files, None, store, aliases)
+    return inbox.latest_status(store)
+
+
 # Exports -------------------------------------------------------------------------------
 
 def _rendered(spark: SparkSession, root: str, render, column: str, label: str) -> DataFrame:
@@ -382,9 +406,11 @@ def stream_append_entries(spark: SparkSession, root: str, store_location: str |
     return read_ledger(spark, paths)
 
 
-def stream_category_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly category totals maintained over the ledger read as a stream."""
-    run = new_run_dir(spark, "category-totals")
+def stream_category_totals(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Monthly category totals maintained over the ledger read as a stream.
+
+    Started again with the same location, it goes on where it stopped."""
+    run = location or new_run_dir(spark, "category-totals")
     query = streams.stream_category_totals(spark, table_path(root, "ledger_entries"), run + "/_checkpoint",
                                            run + "/totals")
     query.awaitTermination()
@@ -396,11 +422,10 @@ def inbox_stream_import(spark: SparkSession, root: str, store_location: str | No
 
     Started again with the same location, it goes on where it stopped."""
     store = _store(spark, root, store_location)
-    status = store.location + "/_file_status"
     query = streams.stream_inbox(spark, table_path(root, "statement_files"), store, _aliases(spark, root),
-                                 store.location + "/_checkpoint", status)
+                                 store.location + "/_checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(status)
+    return inbox.latest_status(store)
 
 
 def suggest_categories(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,8 @@ frame is checkpointed first so counting and numbering see the same layout.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,15 +27,12 @@ def assign_ids(df: DataFrame, order_cols: list, start, id_col: str = "entry_id")
         "_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("n"))
     # One row per partition: small by construction, so the offsets travel as
-    # a literal map rather than through a join.
-    offsets = {}
-    running = 0
-    for row in sorted(counts.collect(), key=lambda r: r["_pid"]):
-        offsets[row["_pid"]] = running
-        running += row["n"]
-    if not offsets:
+    # a literal array, read by position, rather than through a join.
+    sizes = {row["_pid"]: row["n"] for row in counts.collect()}
+    if not sizes:
         return ordered.drop("_pid", "_mid").withColumn(id_col, F.lit(None).cast("bigint"))
-    offset_map = F.create_map(*[x for k, v in offsets.items() for x in (F.lit(k), F.lit(v).cast("bigint"))])
+    offsets = list(accumulate((sizes.get(pid, 0) for pid in range(max(sizes))), initial=0))
+    offset = F.get(F.array(*[F.lit(n).cast("bigint") for n in offsets]), F.col("_pid"))
     index = F.col("_mid").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))
-    new_id = F.lit(start).cast("bigint") + offset_map[F.col("_pid")] + index
+    new_id = F.lit(start).cast("bigint") + offset + index
     return ordered.withColumn(id_col, new_id.cast("bigint")).drop("_pid", "_mid")

@@ -25,6 +25,7 @@ FILE_READERS = {
 # Download contexts carry no arrival time of their own; they are ordered
 # ahead of the statement files of the same run.
 CONTEXT_ARRIVAL = "1970-01-01 00:00:00"
+DELIVERY = ["source_file", "arrived_at"]
 
 
 def read_inbox(files: DataFrame, contexts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -49,15 +50,12 @@ def quarantine_rejects(files: DataFrame) -> DataFrame:
     return read_inbox(files)[1]
 
 
-def file_status(files: DataFrame) -> DataFrame:
-    """Per delivered file: format, loaded or failed (any rejected record
-    fails the file, its good records still load), entries and rejects."""
-    entries, rejects = read_inbox(files)
-    deliveries = files.select("source_file", "inbox_format", "arrived_at").dropDuplicates(["source_file", "arrived_at"])
-    e = entries.groupBy("source_file").agg(F.count(F.lit(1)).alias("entries"))
+def _status_rows(files: DataFrame, entries: DataFrame, rejects: DataFrame) -> DataFrame:
+    deliveries = files.select(*DELIVERY, "inbox_format").dropDuplicates(DELIVERY)
+    e = entries.groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("entries"))
     r = rejects.groupBy("source_file").agg(F.count(F.lit(1)).alias("rejects"))
     known = F.col("inbox_format").isin(*FILE_READERS)
-    out = deliveries.join(e, "source_file", "left").join(r, "source_file", "left")
+    out = deliveries.join(e, DELIVERY, "left").join(r, "source_file", "left")
     return out.select(
         "source_file", "inbox_format", "arrived_at",
         F.when(~known, F.lit("skipped")).when(F.coalesce(F.col("rejects"), F.lit(0)) > 0, F.lit("failed")).otherwise(
@@ -67,10 +65,40 @@ def file_status(files: DataFrame) -> DataFrame:
     )
 
 
+def file_status(files: DataFrame) -> DataFrame:
+    """Per delivered file: format, loaded or failed (any rejected record
+    fails the file, its good records still load), entries and rejects."""
+    return _status_rows(files, *read_inbox(files))
+
+
 def import_inbox(files: DataFrame, contexts: DataFrame | None, store: LedgerStore, aliases: DataFrame) -> DataFrame:
-    """Read, validate and normalise every delivered file, drop entries the
-    ledger already holds or the batch repeats, and append the rest. Records that
-    can't be read go to the store's ``quarantine`` folder, with reasons."""
-    entries, rejects = read_inbox(files, contexts)
-    rejects.write.mode("append").parquet(f"{store.location}/quarantine")
-    return append_new_entries(materialise(entries), store, aliases, normalised=True)
+    """Read and validate the delivered files that this store hasn't loaded yet,
+    drop entries the ledger already holds or the batch repeats, and append the rest.
+
+    Records that can't be read go to the store's ``quarantine`` folder, with
+    reasons, and each file's status to ``file_status``. A status is written last,
+    so files of a run that stopped halfway are read again, and so are failed ones;
+    entries that are already stored aren't added twice."""
+    history = _history(store)
+    if history is not None:
+        files = files.join(history.where("status = 'loaded'").select(*DELIVERY).distinct(), DELIVERY, "left_anti")
+    entries, rejects = (materialise(part) for part in read_inbox(files, contexts))
+    appended = append_new_entries(entries, store, aliases, normalised=True)
+    rejects.withColumn("read_at", F.current_timestamp()).write.mode("append").parquet(f"{store.location}/quarantine")
+    _status_rows(files, entries, rejects).withColumn("read_at", F.current_timestamp()).write.mode("append").parquet(
+        f"{store.location}/file_status")
+    return appended
+
+
+def _history(store: LedgerStore) -> DataFrame | None:
+    path = f"{store.location}/file_status"
+    return store.spark.read.parquet(path) if store.exists(path) else None
+
+
+def latest_status(store: LedgerStore) -> DataFrame | None:
+    """Each file's status after its last reading, and how often it was read; None before the first import."""
+    history = _history(store)
+    if history is None:
+        return None
+    last = F.max_by(F.struct("inbox_format", "status", "entries", "rejects"), "read_at").alias("last")
+    return history.groupBy(*DELIVERY).agg(last, F.count(F.lit(1)).alias("attempts")).select(*DELIVERY, "last.*", "attempts")

@@ -38,7 +38,7 @@ class LedgerStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), p
 
-    def _exists(self, path: str) -> bool:
+    def exists(self, path: str) -> bool:
         fs, p = self._fs(path)
         return fs.exists(p)
 

@@ -83,7 +83,6 @@ TEXT_WIDTHS = {
 }
 PURPOSE_LINE_WIDTH = 140
 PURPOSE_LINES = 7
-SPLIT_SLOTS = 4
 
 STATEMENT_FILES_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),

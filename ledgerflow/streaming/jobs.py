@@ -61,7 +61,7 @@ def stream_category_totals(spark: SparkSession, ledger_path: str, checkpoint: st
 
     A streaming aggregation with its state in the checkpoint; no month is
     ever closed, so a late row with an old date updates its old month. Each
-    trigger rewrites the complete result table at ``output``."""
+    trigger adds the totals that changed to the table at ``output``."""
     source = stream_parquet(spark, ledger_path, LEDGER_SCHEMA)
     lines = booking_lines(source)
     totals = lines.groupBy(
@@ -70,44 +70,28 @@ def stream_category_totals(spark: SparkSession, ledger_path: str, checkpoint: st
     ).agg(F.sum("amount").cast("decimal(31,2)").alias("total"), F.count(F.lit(1)).alias("lines"))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/epoch={epoch_id:012d}")
+        batch.withColumn("epoch", F.lit(epoch_id).cast("bigint")).write.mode("append").parquet(output)
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = totals.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def latest_totals(spark: SparkSession, output: str) -> DataFrame:
-    """The newest complete result written by :func:`stream_category_totals`."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(output)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    epochs = sorted(str(s.getPath().getName()) for s in fs.listStatus(path) if s.isDirectory())
-    return spark.read.parquet(f"{output}/{epochs[-1]}")
-
-
-FILE_STATUS_SCHEMA = T.StructType([
-    T.StructField("source_file", T.StringType()),
-    T.StructField("inbox_format", T.StringType()),
-    T.StructField("arrived_at", T.TimestampType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("entries", T.LongType()),
-    T.StructField("rejects", T.LongType()),
-    T.StructField("epoch", T.LongType()),
-])
+    """The newest total of every group written by :func:`stream_category_totals`."""
+    keys = ["account_no", "year", "month", "level1", "level2", "level3"]
+    newest = F.max_by(F.struct("total", "lines"), "epoch").alias("newest")
+    return spark.read.parquet(output).groupBy(*keys).agg(newest).select(*keys, "newest.*")
 
 
 def stream_inbox(spark: SparkSession, files_path: str, store: LedgerStore, aliases: DataFrame, checkpoint: str,
-                 status_path: str, available_now: bool = True, max_files: int | None = None):
-    """Import statement files continuously: each micro-batch of delivered
-    files is read, validated and appended, and a status row per file is
-    recorded. Failed files stay listed as failed so they can be retried."""
+                 available_now: bool = True, max_files: int | None = None):
+    """Import statement files continuously: each micro-batch is one run of the
+    inbox, which records every file's status in the store."""
     source = stream_parquet(spark, files_path, STATEMENT_FILES_SCHEMA, max_files)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        importing.append_new_entries(inbox.read_inbox(batch)[0], store, aliases, normalised=True)
-        status = inbox.file_status(batch).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-        status.write.mode("overwrite").parquet(f"{status_path}/epoch={epoch_id:012d}")
+        inbox.import_inbox(batch, None, store, aliases)
 
     writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
