@@ -144,7 +144,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
     asks = {r["list"]: r["count"] for r in probing.groupBy("list").count().collect()}
 
     def parts(of: dict) -> Column:
-        return F.create_map(*[x for name in range(lists) for x in (F.lit(name), F.lit(max(1, -(-int(of.get(name, 0)) // PART))))])[F.col("list")]
+        return F.get(F.array(*[F.lit(max(1, -(-int(of.get(name, 0)) // PART))) for name in range(lists)]), F.col("list"))
 
     parts_v, parts_q = parts(dict(enumerate(sizes))), parts(asks)
     every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
