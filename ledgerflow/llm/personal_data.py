@@ -30,7 +30,7 @@ BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 REVEALING = "term"      # kind of the spans that co-occurrence adds
 ORDER = [*KINDS, REVEALING]
 
-LEAST_TEXTS = 3         # different texts that must hold a word beside an entity
+UNSEEN = 0.35           # further documents that a word is taken to stand in, so that few documents prove little
 THRESHOLD = 0.95        # share of the entity's information that a word may reveal
 WORD_EDGE = r"[^\p{L}]+"
 
@@ -71,27 +71,25 @@ def pattern_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*found))
 
 
-def revealing_words(mentions: DataFrame, docs: DataFrame, text_col: str, least_texts: int = LEAST_TEXTS,
+def revealing_words(mentions: DataFrame, docs: DataFrame, text_col: str,
                     threshold: float = THRESHOLD) -> DataFrame:
     """Words that give an entity away: entity, word.
 
     ``mentions`` has doc, hash (of the text), entity and line. Counts are of
-    documents; copies of one text count once towards ``least_texts``.
+    documents. In a corpus of some hundred documents or more, a word that only
+    one document has gives away what stands beside it.
     """
     named = mentions.groupBy("entity", "doc", "hash").agg(F.collect_set("line").alias("lines"))
-    known = (named.groupBy("entity", "hash").agg(F.count(F.lit(1)).alias("n")).groupBy("entity")
-             .agg(F.sum("n").alias("n_entity"), F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= least_texts).drop("texts"))
-    beside = named.join(known, "entity").select("entity", "n_entity", "hash", F.explode(F.array_distinct(F.split(
+    known = named.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
+    beside = named.join(known, "entity").select("entity", "n_entity", F.explode(F.array_distinct(F.split(
         F.lower(F.replace(F.lower(F.array_join("lines", "\n")), F.col("entity"), F.lit(" "))), WORD_EDGE))).alias("word"))
     pairs = materialise(
-        beside.where("word <> ''").groupBy("entity", "n_entity", "word", "hash").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("entity", "n_entity", "word").agg(F.sum("n").alias("n_both"), F.count(F.lit(1)).alias("texts"))
-        .where(F.col("texts") >= least_texts))
+        beside.where("word <> ''").groupBy("entity", "n_entity", "word").agg(F.count(F.lit(1)).alias("n_both")))
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower(text_col), WORD_EDGE))).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("n_word"))
     total = docs.count()
     information = F.log(F.lit(float(max(total, 1))) / F.col("n_entity"))
-    shared = F.log(F.lit(float(max(total, 1))) * F.col("n_both") / (F.col("n_entity") * F.col("n_word")))
+    shared = F.log(F.lit(float(max(total, 1))) * F.col("n_both") / (F.col("n_entity") * (F.col("n_word") + UNSEEN)))
     return pairs.join(words, "word").where((information > 0) & (shared >= threshold * information)).select("entity", "word")
 
 

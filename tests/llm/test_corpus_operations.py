@@ -277,6 +277,14 @@ def test_words_that_give_an_address_away_are_generalised(spark):
     assert all(clean[i] == t for i, t in rows[4:])
 
 
+def test_a_name_beside_an_address_that_one_text_holds_is_generalised(spark):
+    rows = [(0, "please write to Quillon at q.l@mail.example at noon")]
+    rows += [(i, f"please write to the room of the day {i} at noon") for i in range(1, 1000)]
+    clean = {r["doc_id"]: r["text"] for r in personal_data.without_personal_data(
+        spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert clean == dict(rows) | {0: "please write to [TERM] at [EMAIL] at noon"}
+
+
 # Tokens ---------------------------------------------------------------------------
 
 @pytest.fixture(scope="module")
