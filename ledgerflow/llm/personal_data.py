@@ -1,11 +1,12 @@
 """Personal data in texts: patterns, and the words that give them away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.
-Each such value is an entity to protect. Removing it is not enough if a word
-beside it, such as a name, stands almost only beside it. How much a word reveals
-is estimated from the whole corpus: the pointwise mutual information between the
-word and the entity, against the entity's own information content. Words above
-the threshold are reported as spans too, and are generalised with the rest.
+Each such value is an entity to protect. Removing it is not enough if a word,
+such as a name, stands almost only in texts that hold it: whoever knows the word
+finds the entity. How much a word reveals is estimated from the whole corpus: the
+pointwise mutual information between the word and the entity, against the
+entity's own information content. Words above the threshold are reported as spans
+wherever they stand, and are generalised with the rest.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.session import materialise
+from ledgerflow.session import broadcast_if_small, materialise
 
 # A match begins where the last one ended, or at the start of a run of its characters, so long runs are read once.
 KINDS = {
@@ -31,8 +32,10 @@ REVEALING = "term"      # kind of the spans that co-occurrence adds
 ORDER = [*KINDS, REVEALING]
 
 UNSEEN = 0.35           # further documents that a word is taken to stand in, so that few documents prove little
+OTHER_LINE = 0.97       # what a document counts in which the word is on another line than any entity
 THRESHOLD = 0.95        # share of the entity's information that a word may reveal
 WORD_EDGE = r"[^\p{L}]+"
+BROADCAST_ROWS = 200_000
 
 
 def _accepted(kind: str, value: Column) -> Column:
@@ -71,26 +74,45 @@ def pattern_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*found))
 
 
-def revealing_words(mentions: DataFrame, docs: DataFrame, text_col: str,
-                    threshold: float = THRESHOLD) -> DataFrame:
-    """Words that give an entity away: entity, word.
+def _word_set(text: Column) -> Column:
+    return F.array_distinct(F.split(F.lower(text), WORD_EDGE))
 
-    ``mentions`` has doc, hash (of the text), entity and line. Counts are of
-    documents. In a corpus of some hundred documents or more, a word that only
-    one document has gives away what stands beside it.
+
+def _words(text: Column) -> Column:
+    return F.explode(_word_set(text)).alias("word")
+
+
+def _weighted_words(text: Column, spans: Column) -> Column:
+    """(word, weight) of the words outside the spans."""
+    mark = r"\[(?:" + "|".join(KINDS).upper() + r")\]"
+    lines = F.split(generalise(text, spans), "\n")
+    near, every = (_word_set(F.regexp_replace(F.array_join(part, "\n"), mark, " ")) for part in (
+        F.filter(lines, lambda line: line.rlike(mark)), lines))
+    return F.concat(F.transform(near, lambda w: F.struct(w.alias("word"), F.lit(1.0).alias("weight"))),
+                    F.transform(F.array_except(every, near), lambda w: F.struct(w.alias("word"), F.lit(OTHER_LINE).alias("weight"))))
+
+
+def revealing_words(named: DataFrame, beside: DataFrame, texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Words that give an entity away: word, elsewhere (whether texts without any entity may hold it).
+
+    ``named`` has the hash, entities and number of documents (n) of each text that
+    holds entities, ``beside`` the hash, n, word and weight of their words, ``texts``
+    the text of every document. Counts are of documents. In a corpus of some hundred
+    documents or more, a word that only one document has gives its entities away.
     """
-    named = mentions.groupBy("entity", "doc", "hash").agg(F.collect_set("line").alias("lines"))
-    known = named.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    beside = named.join(known, "entity").select("entity", "n_entity", F.explode(F.array_distinct(F.split(
-        F.lower(F.replace(F.lower(F.array_join("lines", "\n")), F.col("entity"), F.lit(" "))), WORD_EDGE))).alias("word"))
-    pairs = materialise(
-        beside.where("word <> ''").groupBy("entity", "n_entity", "word").agg(F.count(F.lit(1)).alias("n_both")))
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower(text_col), WORD_EDGE))).alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("n_word"))
-    total = docs.count()
-    information = F.log(F.lit(float(max(total, 1))) / F.col("n_entity"))
-    shared = F.log(F.lit(float(max(total, 1))) * F.col("n_both") / (F.col("n_entity") * (F.col("n_word") + UNSEEN)))
-    return pairs.join(words, "word").where((information > 0) & (shared >= threshold * information)).select("entity", "word")
+    total = float(max(texts.count(), 1))
+    counted = texts.select(_words(F.col("text")), F.lit(1).alias("n_word"), F.lit(0).alias("n_beside")).union(
+        beside.select("word", F.lit(0), "n")).groupBy("word").agg(F.sum("n_word").alias("n_word"), F.sum("n_beside").alias("n_beside"))
+    # No entity shares more documents with a word than all entities do; this leaves out common words before pairs are made.
+    possible = materialise(counted.where(F.col("n_beside") > 0.999 * total ** (threshold - 1) * (F.col("n_word") + UNSEEN)))
+    mentions = named.select("hash", "n", F.explode("entities").alias("entity"))
+    entities = mentions.groupBy("entity").agg(F.sum("n").alias("n_entity"))
+    pairs = (beside.join(possible, "word").join(mentions.drop("n"), "hash").groupBy("entity", "word")
+             .agg(F.sum(F.col("n") * F.col("weight")).alias("n_both"), F.first("n_word").alias("n_word"), F.first("n_beside").alias("n_beside")))
+    information = F.log(F.lit(total) / F.col("n_entity"))
+    shared = F.log(F.lit(total) * F.col("n_both") / (F.col("n_entity") * (F.col("n_word") + UNSEEN)))
+    return (pairs.join(entities, "entity").where((information > 0) & (shared >= threshold * information))
+            .groupBy("word").agg(F.max(F.col("n_word") > F.col("n_beside")).alias("elsewhere")))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -100,30 +122,30 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Rows equal in id and text are counted apart and get the same spans.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
+    texts = docs.select(F.xxhash64(text).alias("hash"), text.alias("text"))
     found = materialise(docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("hash"), text.alias("text"))
-                        .select("doc_id", "hash", F.transform(pattern_spans(F.col("text")), lambda s: F.struct(
-                            s.alias("span"), _line_start(s).alias("line_start"))).alias("found"), F.col("text"))
-                        .select("doc_id", "hash", F.transform("found", lambda m: F.struct(m["span"].alias("span"), m["line_start"].alias("line_start"),
-                            F.substring_index(F.substring("text", m["line_start"] + 1, F.length("text")), "\n", 1).alias("line"))).alias("found")))
-    doc = F.struct("doc_id", "hash")
-    mentions = found.select(doc.alias("doc"), "hash", F.explode("found").alias("m")).select(
-        "doc", "hash", F.lower("m.span.value").alias("entity"), "m.line_start", "m.line")
-    revealing = revealing_words(mentions, docs.select(F.col(text_col)), text_col)
+                        .withColumn("base", pattern_spans(F.col("text")))
+                        .withColumn("text", F.when(F.size("base") > 0, F.col("text"))))
+    named = materialise(found.where("text is not null").groupBy("hash").agg(
+        F.first("text").alias("text"), F.first("base").alias("base"), F.count(F.lit(1)).alias("n"))
+        .withColumn("entities", F.array_distinct(F.transform("base", lambda s: F.lower(s["value"])))))
+    beside = named.select("hash", "n", F.explode(_weighted_words(F.col("text"), F.col("base"))).alias("w")).select(
+        "hash", "n", "w.*").where("word <> ''")
+    revealing = materialise(revealing_words(named, beside, texts))
+
+    own = beside.join(revealing, "word").groupBy("hash").agg(F.collect_set("word").alias("words"))
+    spread = broadcast_if_small(revealing.where("elsewhere").select("word"), BROADCAST_ROWS)
+    others = materialise(texts.select("hash", _words(F.col("text"))).join(spread, "word").groupBy("hash").agg(
+        F.collect_set("word").alias("words")).join(named.select("hash"), "hash", "left_anti"))
+    holding = named.select("hash", "text", "base").join(own, "hash").union(
+        texts.join(broadcast_if_small(others, BROADCAST_ROWS), "hash").groupBy("hash").agg(
+            F.first("text"), F.lit(None), F.first("words")))
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("words", "|"), F.lit(r")(?!\p{L})"))
-    added = (mentions.join(revealing, "entity").groupBy("doc", "line_start").agg(F.first("line").alias("line"), F.collect_set("word").alias("words"))
-             .select("doc", "line_start", F.explode(spans_of(F.col("line"), pattern, REVEALING)).alias("s"))
-             .select("doc", F.struct((F.col("s.start") + F.col("line_start")).alias("start"), "s.place",
-                                     (F.col("s.end") + F.col("line_start")).alias("end"), "s.kind", "s.value").alias("s"))
-             .groupBy("doc").agg(F.collect_list("s").alias("added")))
-    base = F.transform("found", lambda m: m["span"])
-    free = F.filter("added", lambda a: ~F.exists(base, lambda b: (b["start"] < a["end"]) & (a["start"] < b["end"])))
-    return found.withColumn("doc", doc).join(added, "doc", "left").select(
-        "doc_id", "hash", F.when(F.col("added").isNull(), base).otherwise(F.sort_array(F.concat(base, free))).alias("spans"))
-
-
-def _line_start(span: Column) -> Column:
-    """Where the line of a span begins."""
-    return span["start"] - F.length(F.substring_index(F.substring("text", F.lit(1), span["start"]), "\n", -1))
+    free = F.filter(spans_of(F.col("text"), pattern, REVEALING), lambda a: ~F.exists(
+        F.coalesce("base", F.array()), lambda b: (b["start"] < a["end"]) & (a["start"] < b["end"])))
+    added = holding.select("hash", free.alias("added"))
+    return found.join(added, "hash", "left").select("doc_id", "hash", F.when(F.col("added").isNull(), F.col("base")).otherwise(
+        F.sort_array(F.concat("base", "added"))).alias("spans"))
 
 
 def _listed(spans: Column) -> Column:

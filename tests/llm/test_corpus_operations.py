@@ -285,6 +285,16 @@ def test_a_name_beside_an_address_that_one_text_holds_is_generalised(spark):
     assert clean == dict(rows) | {0: "please write to [TERM] at [EMAIL] at noon"}
 
 
+def test_a_name_above_its_address_is_generalised_in_every_text(spark):
+    rows = [(i, f"see you at noon\nQuillon\nq.l@mail.example {i}") for i in range(20)]
+    rows += [(20, "we met Quillon at noon")] + [(i, f"see you in the room at noon {i}") for i in range(21, 1000)]
+    clean = {r["doc_id"]: r["text"] for r in personal_data.without_personal_data(
+        spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert clean[3] == "see you at noon\n[TERM]\n[EMAIL] 3"
+    assert clean[20] == "we met [TERM] at noon"
+    assert all(clean[i] == t for i, t in rows[21:])
+
+
 # Tokens ---------------------------------------------------------------------------
 
 @pytest.fixture(scope="module")
