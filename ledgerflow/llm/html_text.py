@@ -3,8 +3,8 @@
 The standard library's streaming parser turns a page into blocks of text. Each
 block has a ratio of text characters to tags; the ratios are smoothed with a
 Gaussian, and blocks above one standard deviation form the content clusters.
-The smallest element that holds every cluster is the content region, and all
-of its blocks are kept, short ones included. Menus, headers, footers, sidebars,
+The smallest element that holds every cluster is the content region, or the whole
+article around it if there is one. All of its blocks are kept, short ones included. Menus, headers, footers, sidebars,
 notices, adverts, forms and reader comments are recognised by their elements
 and names and never become blocks.
 """
@@ -64,6 +64,7 @@ class BlockParser(HTMLParser):
         self.parents: list[int] = [0]
         self.stack: list[tuple[str, int, bool, bool]] = []  # tag, element, skipped, inside an article
         self.open: dict[str, int] = {}
+        self.articles: set[int] = set()
         self.parts: list[str] = []
         self.tags = 0
 
@@ -115,6 +116,8 @@ class BlockParser(HTMLParser):
                 self.parents.append(element)
                 self.ends.append(-1)
                 element = len(self.ends) - 1
+                if begins_article:
+                    self.articles.add(element)
             self.stack.append((tag, element, other, in_article or begins_article and not other))
             self.open[tag] = self.open.get(tag, 0) + 1
 
@@ -166,6 +169,8 @@ def page_text(html: str | None) -> str:
         element = blocks[i][2]
         while not region <= element < parser.ends[region]:  # up to the element that holds both
             region = parser.parents[region]
+    while blocks[0][3] and region and region not in parser.articles:
+        region = parser.parents[region]
     return "\n".join(text for text, _, element, _ in blocks if region <= element < parser.ends[region])
 
 

@@ -66,6 +66,13 @@ def test_article_is_kept_whole_and_nothing_else():
     assert html_text.page_text(page) == "Head & title\nFirst paragraph with bold words and a break.\nShort."
 
 
+def test_short_blocks_around_a_long_part_of_an_article_stay():
+    long = "".join(f"<p>{'A sentence of the story goes here. ' * 20}</p>" for _ in range(6))
+    page = f"<article><h1>Title</h1><p>By A. Writer</p><p>1 May</p><div>{long}</div><p>Short note</p></article>"
+    lines = html_text.page_text(page).split("\n")
+    assert lines[:3] == ["Title", "By A. Writer", "1 May"] and lines[-1] == "Short note" and len(lines) == 10
+
+
 def test_article_without_article_element():
     body = "".join(f"<p>{'A sentence of the story goes here. ' * 4}</p>" for _ in range(3))
     page = f"<div id=top><a href=/a>One</a><a href=/b>Two</a></div><div id=story><h2>Title</h2>{body}</div>"
