@@ -36,9 +36,11 @@ NEVER_ROLES = frozenset("alert alertdialog banner complementary contentinfo dial
 # Words in class and id names that mark what is not the article.
 NOT_ARTICLE = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies disclaimer discussion disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice "
-    "notices notification pagination paywall popup promo promoted promotion related replies respond responses share "
-    "sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
+    "cookies disclaimer disqus footer gdpr masthead modal nav navbar navigation newsletter notification pagination "
+    "paywall popup promo promoted promotion sidebar signup sponsor sponsored subscribe subscription toolbar widget".split())
+# Words that also name parts of articles; they count only for elements of links or of little text.
+DOUBTFUL = frozenset("discussion menu notice notices related replies respond response responses share sharing social".split())
+LEAST_RATIO = 25  # characters per tag
 LAYOUT_WORDS = frozenset("has is no with without".split())  # `no-sidebar` describes the layout, not the element
 NAME_WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
@@ -46,10 +48,10 @@ SMOOTHING /= SMOOTHING.sum()
 
 
 @lru_cache(maxsize=4096)
-def names_other_content(names: str) -> bool:
+def names_any(names: str, marks: frozenset) -> bool:
     for name in names.split():
         words = [w.lower() for w in NAME_WORDS.findall(name)]
-        if words and words[0] not in LAYOUT_WORDS and not NOT_ARTICLE.isdisjoint(words):
+        if words and words[0] not in LAYOUT_WORDS and not marks.isdisjoint(words):
             return True
     return False
 
@@ -65,6 +67,11 @@ class BlockParser(HTMLParser):
         self.stack: list[tuple[str, int, bool, bool]] = []  # tag, element, skipped, inside an article
         self.open: dict[str, int] = {}
         self.articles: set[int] = set()
+        self.doubtful = False                 # whether the last tag's names are
+        self.doubted: list[int] = []          # elements with such names
+        self.in_link = False
+        self.link_text = 0
+        self.links: list[int] = []            # characters in links, per block
         self.parts: list[str] = []
         self.tags = 0
 
@@ -76,7 +83,9 @@ class BlockParser(HTMLParser):
         if text:
             element, _, in_article = self._state()
             self.blocks.append((text, max(self.tags, 1), element, in_article))
+            self.links.append(self.link_text)
             self.tags = 0
+        self.link_text = 0
         self.parts.clear()
 
     def _not_article(self, tag: str, attrs: list, in_article: bool) -> bool:
@@ -91,12 +100,15 @@ class BlockParser(HTMLParser):
             return True
         if "display:none" in found.get("style", "").replace(" ", "").lower():
             return True
-        if tag in ("html", "body", "main"):
+        if tag in ("html", "body", "main", "article"):
             return False
-        return names_other_content(found.get("class", "") + " " + found.get("id", ""))
+        names = found.get("class", "") + " " + found.get("id", "")
+        self.doubtful = names_any(names, DOUBTFUL)
+        return names_any(names, NOT_ARTICLE) or self.doubtful and tag == "a"
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.tags += 1
+        self.in_link = tag == "a" or self.in_link
         if tag in BLOCKS:
             if self.open.get("p"):  # a block ends an open paragraph
                 self._close("p")
@@ -110,12 +122,15 @@ class BlockParser(HTMLParser):
         if skipped and begins_article and not self._not_article(tag, attrs, in_article) and all(
                 t in ("form", "div", "section") for t, _, s, _ in self.stack if s) and self.open.get("form"):
             skipped = False  # some pages wrap everything in one form
+        self.doubtful = False
         other = skipped or self._not_article(tag, attrs, in_article)
         if tag in BLOCKS or other:
             if tag in BLOCKS and not other:
                 self.parents.append(element)
                 self.ends.append(-1)
                 element = len(self.ends) - 1
+                if self.doubtful:
+                    self.doubted.append(element)
                 if begins_article:
                     self.articles.add(element)
             self.stack.append((tag, element, other, in_article or begins_article and not other))
@@ -136,6 +151,7 @@ class BlockParser(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
+        self.in_link = self.in_link and tag != "a"
         if self.open.get(tag):
             self._close(tag)
         elif tag in BLOCKS:
@@ -144,11 +160,26 @@ class BlockParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not (self.stack and self.stack[-1][2]):
             self.parts.append(data)
+            if self.in_link:
+                self.link_text += len(data.strip())
 
     def finish(self) -> None:
         self.close()
         self._end_block()
         self.ends = [len(self.ends) if end < 0 else end for end in self.ends]
+        if self.doubted and self.blocks:
+            self._drop_doubted()
+
+    def _drop_doubted(self) -> None:
+        """Drops elements with doubtful names that are mostly links or have little text for their tags."""
+        length, tags, element = np.array([(len(text), tags, element) for text, tags, element, _ in self.blocks]).T
+        links, kept = np.array(self.links), np.ones(len(element), bool)
+        for e in self.doubted:
+            inside = (e <= element) & (element < self.ends[e])
+            text = length[inside].sum()
+            if 2 * links[inside].sum() > text or text < LEAST_RATIO * tags[inside].sum():
+                kept &= ~inside
+        self.blocks = [b for b, keep in zip(self.blocks, kept) if keep]
 
 
 def page_text(html: str | None) -> str:

@@ -73,6 +73,14 @@ def test_short_blocks_around_a_long_part_of_an_article_stay():
     assert lines[:3] == ["Title", "By A. Writer", "1 May"] and lines[-1] == "Short note" and len(lines) == 10
 
 
+def test_names_of_sections_do_not_cost_an_article_its_text():
+    long = "A sentence of the paper goes here. " * 9
+    page = f"""<article class="post category-social"><p>{long}</p><section id="related-work"><h2>Related work</h2><p>{long}</p></section>
+    <section id="discussion"><p>{long}</p></section><div class="related"><ul><li><a href=/a>Another story</a><li><a href=/b>One more</a></ul></div>
+    <div class="share">Share this</div></article>"""
+    assert html_text.page_text(page).split("\n") == [long.strip(), "Related work", long.strip(), long.strip()]
+
+
 def test_article_without_article_element():
     body = "".join(f"<p>{'A sentence of the story goes here. ' * 4}</p>" for _ in range(3))
     page = f"<div id=top><a href=/a>One</a><a href=/b>Two</a></div><div id=story><h2>Title</h2>{body}</div>"
