@@ -1,6 +1,6 @@
 """Removal of passages that repeat across a corpus, by three-line windows.
 
-Every three consecutive lines form a window. Windows are hashed and compared
+Every three consecutive lines form a window; a shorter text is one window. Windows are hashed and compared
 over all documents; the first occurrence of a repeated window stays, and the
 lines that later occurrences cover, merged where they overlap, are removed.
 """
@@ -23,11 +23,12 @@ def _numbered(text_col: str) -> Column:
 def _windows(numbered: str) -> Column:
     """(first line, last line, two hashes) of each window; blank lines don't count but may lie inside one."""
     shifted = F.arrays_zip(*[F.slice(numbered, k + 1, F.size(numbered)) for k in range(WINDOW)])
-    whole = F.filter(shifted, lambda w: w[str(WINDOW - 1)].isNotNull())
+    whole = F.when(F.size(numbered) < WINDOW, F.slice(shifted, 1, 1)).otherwise(
+        F.filter(shifted, lambda w: w[str(WINDOW - 1)].isNotNull()))
 
     def window(w: Column) -> Column:
         part = [w[str(k)] for k in range(WINDOW)]
-        return F.struct(part[0]["i"].alias("start"), part[-1]["i"].alias("end"),
+        return F.struct(part[0]["i"].alias("start"), F.coalesce(*[p["i"] for p in reversed(part)]).alias("end"),
                         F.xxhash64(*[p["h"] for p in part]).alias("h1"),
                         F.xxhash64(F.lit(1), *[p["h"] for p in reversed(part)]).alias("h2"))
 
@@ -61,8 +62,9 @@ def document_key(id_col: str, text_col: str) -> Column:
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with repeated passages removed, and ``lines_removed``.
 
-    The document with the smallest id keeps a passage. Texts under three lines,
-    empty and null texts have no window and stay as they are. Rows equal in id
+    The document with the smallest id keeps a passage. A text under three
+    lines goes if an earlier one has just the same lines. Empty and null texts stay
+    as they are. Rows equal in id
     and text count as one document and stay alike. A text whose lines all
     repeat becomes empty. All columns are kept; an input column named
     ``lines_removed`` is replaced.

@@ -124,6 +124,12 @@ def test_repeated_passages_go_and_first_ones_stay(spark, docs):
         assert r["text"] == expected[r["doc_id"], r["original"]], r["doc_id"]
 
 
+def test_copies_of_short_texts_go(spark):
+    texts = ["one line", "one line", "a\n\nb", "a\nb", "b\na", "a", "one line\na\nb", "", "", None]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert [r["text"] for r in sorted(got)] == ["one line", "", "a\n\nb", "", "b\na", "a", "one line\na\nb", "", "", None]
+
+
 # SimHash --------------------------------------------------------------------------
 
 def plain_simhash(text, shingle=3):
