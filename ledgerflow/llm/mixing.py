@@ -109,6 +109,10 @@ def round_copies(units: DataFrame, bucket: int = BUCKET, seed: int = 0) -> DataF
     return reduce(DataFrame.union, settled)
 
 
+def _size(text_col: str) -> Column:
+    return F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("bigint")
+
+
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 seed: int = 0) -> DataFrame:
     """How often each document enters the mix: doc_id, size, source_size, target, copies, taken.
@@ -120,7 +124,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     sizes = materialise(docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"))
+        _size(text_col).alias("size"))
         .withColumn("id", F.xxhash64("doc_id", "source", "size")))
     targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size"))).withColumnRenamed("source", "of")
     planned = materialise(sizes.join(targets, F.col("source").eqNullSafe(F.col("of"))).select(
@@ -141,7 +145,8 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     Expects ``doc_id``, ``text`` and ``source``.
     """
     taken = mix_sources(docs).where("copies > 0").select(
-        F.col("doc_id").alias("taken_id"), F.col("source").alias("taken_source"), "copies").distinct()
-    whole = docs.select("doc_id", "source", F.struct("*").alias("row"))
-    return (whole.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")) & F.col("source").eqNullSafe(F.col("taken_source")))
+        F.col("doc_id").alias("taken_id"), F.col("source").alias("taken_source"), F.col("size").alias("taken_size"), "copies").distinct()
+    whole = docs.select("doc_id", "source", _size("text").alias("size"), F.struct("*").alias("row"))
+    return (whole.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")) & F.col("source").eqNullSafe(F.col("taken_source"))
+                       & (F.col("size") == F.col("taken_size")))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*"))

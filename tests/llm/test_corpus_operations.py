@@ -230,6 +230,12 @@ def test_mix_meets_targets_and_repeats(docs):
     assert sizes == Counter((i, len(re.findall(r"[^\x20\x09-\x0D]+", t or ""))) for i, t in texts_of(docs))
 
 
+def test_documents_without_an_id_are_taken_as_often_as_drawn(spark):
+    frame = spark.createDataFrame([(None, "word " * n, "a") for n in range(1, 30)], "doc_id bigint, text string, source string")
+    drawn = {r["size"]: r["copies"] for r in mixing.mix_sources(frame).collect() if r["copies"]}
+    assert Counter(len(r["text"].split()) for r in mixing.mixed_documents(frame).collect()) == drawn
+
+
 # Sharding -------------------------------------------------------------------------
 
 def test_shards_are_equal_gapless_and_repeatable(docs):
