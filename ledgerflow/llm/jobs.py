@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import (html_text, language_id, line_dedup, mixing, personal_data, sharding, simhash, subwords,
-                            vector_search, weighted_sampling)
+from ledgerflow.llm import (fill_in_middle, html_text, language_id, line_dedup, mixing, personal_data, sharding, simhash,
+                            subwords, vector_search, weighted_sampling)
 
 MODEL_FILE = "piece_bpe_32k.model"
 
@@ -71,3 +71,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group."""
     return simhash.near_duplicate_groups(_documents(spark, root))
+
+
+def fill_in_middle_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: its form, sizes and digests."""
+    return fill_in_middle.example_digests(fill_in_middle.fill_in_middle(_documents(spark, root)))
