@@ -243,7 +243,7 @@ def _readable(spark: SparkSession, read: tuple[DataFrame, DataFrame]) -> DataFra
     """A reader's entries; the records it could not read are written to a quarantine table in the work folder."""
     entries, rejects = read
     rejects.write.parquet(new_run_dir(spark, "quarantine"))
-    return entries
+    return entries.drop("arrived_at")
 
 
 def decode_statement_files(spark: SparkSession, root: str) -> DataFrame:

@@ -97,6 +97,16 @@ def materialise(df):
     return df.checkpoint(eager=True)
 
 
+def stored(df, *partition_by: str):
+    """The frame written once as Parquet in the shared work folder and read back.
+
+    Steps that read it several times, or only some of its columns or
+    partitions, don't repeat what made it."""
+    path = new_run_dir(df.sparkSession, "step")
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df, max_rows: int):
     """Broadcast a side only after counting it below ``max_rows``; larger
     sides go through a normal shuffle join."""

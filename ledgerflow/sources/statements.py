@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from ledgerflow.schema import IMPORTED_FIELDS
 
 LINE_FORMATS = ["csv", "aqm", "aqb-tran", "aqb-bal"]
-REJECT_COLUMNS = ["source_file", "inbox_format", "position", "reason", "record"]
+DELIVERY = ["source_file", "arrived_at"]
+REJECT_COLUMNS = [*DELIVERY, "inbox_format", "position", "reason", "record"]
 
 
 def decode_statement_files(files: DataFrame) -> DataFrame:
     """One row per delivery with the content as text: UTF-8 when valid,
     otherwise ISO-8859-1, which maps every byte to the character of the same
-    code. Nothing else changes."""
+    code. Nothing else changes. Files that are decoded already stay as they are."""
+    if "text" in files.columns:
+        return files
     distinct = files.dropDuplicates(["source_file", "arrived_at"])
     valid = F.is_valid_utf8(F.col("content").cast("string"))
     text = F.when(valid, F.decode(F.col("content"), "UTF-8")).otherwise(F.decode(F.col("content"), "ISO-8859-1"))
@@ -32,7 +35,9 @@ def decode_statement_files(files: DataFrame) -> DataFrame:
 def read_statement_lines(files: DataFrame, formats: list[str] | None = None) -> DataFrame:
     """Ordered lines of line-based statement files: split at LF, one trailing
     CR removed, empty and all-blank lines dropped; line_no counts every
-    physical line from 1."""
+    physical line from 1. Files may also come as lines that are numbered already."""
+    if "line" in files.columns:
+        return files.filter(F.col("inbox_format").isin(*(formats or LINE_FORMATS)) & (F.trim(F.col("line")) != ""))
     decoded = decode_statement_files(files.filter(F.col("inbox_format").isin(*(formats or LINE_FORMATS))))
     lines = decoded.select("source_file", "inbox_format", "arrived_at",
                            F.posexplode(F.split(F.col("text"), "\n")).alias("pos", "raw"))
@@ -95,9 +100,9 @@ def present_lines(arr: F.Column) -> F.Column:
 
 
 def entry_frame(df: DataFrame, values: dict) -> DataFrame:
-    """Select the reader's values into the common entry shape; absent fields
-    are NULL."""
-    cols = [F.col("source_file"), F.col("source_pos").cast("bigint").alias("source_pos")]
+    """Select the reader's values into the common entry shape, with the
+    delivery's arrival time if there is one; absent fields are NULL."""
+    cols = [F.col(c) for c in DELIVERY if c in df.columns] + [F.col("source_pos").cast("bigint").alias("source_pos")]
     for f in IMPORTED_FIELDS:
         v = values.get(f.name)
         cols.append((v if v is not None else F.lit(None)).cast(f.dataType).alias(f.name))
@@ -111,7 +116,7 @@ def number_entries(df: DataFrame, order_cols: list[str]) -> DataFrame:
 
 
 def rejects_frame(df: DataFrame, fmt: str, position: str, reason: F.Column, record: str) -> DataFrame:
-    return df.select(F.col("source_file"), F.lit(fmt).alias("inbox_format"),
+    return df.select(*DELIVERY, F.lit(fmt).alias("inbox_format"),
                      F.col(position).cast("bigint").alias("position"), reason.alias("reason"),
                      F.col(record).alias("record"))
 

@@ -217,3 +217,14 @@ def test_mt940_extension_over_several_lines(spark):
     records = [":25:10000000/4711", ":61:0101030103DR5,00NTRFNONREF", ":NS:01" + "Brot".ljust(140), "02" + "Milch".ljust(140), "", "-"]
     entries, rejects = mt940.ingest_mt940(files(spark, ("inbound.btx/y", "btx", "\n".join(records) + "\n", "utf-8")))
     assert [r.purpose for r in entries.collect()] == [["Brot", "Milch"]] and rejects.count() == 0
+
+
+def test_a_line_with_very_many_quotes_stops_nothing(spark):
+    # Lines made up for this test.
+    good = '1;70020270;01.07.2026;1,00;EUR;01.07.2026;;1;"a;b";2,00;EUR'
+    many = good.replace('"a;b"', '"x"' * 50_000)
+    text = "\n".join([good, many, many.replace('"x"', '"', 1), ";" + good[2:], good])
+    entries, rejects = delimited.ingest_bank_csv(files(spark, ("inbound.csv/q.csv", "csv", text, "utf-8")))
+    assert entries.where("entry_type = 'B'").count() == 3
+    assert [r.reason for r in rejects.sort("position").collect()] == ["open quote", "no account"]
+    assert entries.where("purpose[0] = 'a;b'").count() == 2
