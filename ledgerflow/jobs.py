@@ -14,10 +14,10 @@ from ledgerflow.operators import (annotations, balances, categories, digest, exp
                                   recurring, reports, suggest)
 from ledgerflow.plans import importing, inbox, setup
 from ledgerflow.plans.store import LedgerStore
-from ledgerflow.schema import INCOMING_COLUMNS, LEDGER_SCHEMA
+from ledgerflow.schema import INCOMING_COLUMNS, LEDGER_SCHEMA, STATEMENT_FILES_SCHEMA
 from ledgerflow.streaming import jobs as streams
 from ledgerflow.session import materialise, new_run_dir
-from ledgerflow.sources import delimited, mt940, mt940_lines, nested, statements
+from ledgerflow.sources import delimited, downloads, mt940, mt940_lines, nested, statements
 from ledgerflow.sources.tables import read_ledger, read_table, table_path
 
 AS_OF = "2026-06-30"
@@ -337,6 +337,12 @@ def inbox_import(spark: SparkSession, root: str, store_location: str | None = No
                               _aliases(spark, root))
 
 
+def download_import(spark: SparkSession, root: str, store_location: str | None = None) -> DataFrame:
+    """Import bank downloads, which reach back 90 days each, into a ledger store; returns the appended rows."""
+    files = read_table(spark, root, "download_files").withColumn("inbox_format", F.lit(downloads.FORMAT))
+    return inbox.import_inbox(files, None, _store(spark, root, store_location), _aliases(spark, root))
+
+
 def retry_failed_files(spark: SparkSession, root: str, store_location: str | None = None) -> DataFrame:
     """Run the inbox again for the files that failed; every file's latest status and number of attempts.
 
@@ -422,8 +428,8 @@ def inbox_stream_import(spark: SparkSession, root: str, store_location: str | No
 
     Started again with the same location, it goes on where it stopped."""
     store = _store(spark, root, store_location)
-    query = streams.stream_inbox(spark, table_path(root, "statement_files"), store, _aliases(spark, root),
-                                 store.location + "/_checkpoint")
+    files = streams.stream_parquet(spark, table_path(root, "statement_files"), STATEMENT_FILES_SCHEMA)
+    query = streams.stream_inbox(files, store, _aliases(spark, root), store.location + "/_checkpoint")
     query.awaitTermination()
     return inbox.latest_status(store)
 

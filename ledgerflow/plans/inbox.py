@@ -1,61 +1,92 @@
 """Draining the inbox: every delivered file read with the reader its format
 names, rejects quarantined, entries normalised, known ones dropped, the rest
-appended. All files and formats are read in one pass, in parallel."""
+appended. All files of a format are read in parallel.
+
+Files come as a table with their contents, or lie in folders named after their formats."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.plans.importing import append_new_entries
 from ledgerflow.plans.store import LedgerStore
-from ledgerflow.session import materialise
-from ledgerflow.schema import ENTRY_COLUMNS, INCOMING_COLUMNS
-from ledgerflow.sources import delimited, mt940, nested
+from ledgerflow.session import stored
+from ledgerflow.schema import ENTRY_COLUMNS, INCOMING_COLUMNS, INCOMING_SCHEMA
+from ledgerflow.sources import delimited, downloads, mt940, mt940_lines, nested
+from ledgerflow.sources.statements import DELIVERY, REJECT_COLUMNS, decode_statement_files
+
+
+def _line_format(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """MT940 files with one record per line; an entry's position is the line it begins at."""
+    entries, rejects = mt940_lines.ingest_mt940_lines(files)
+    return entries.withColumnRenamed("line_no", "source_pos"), rejects
+
 
 FILE_READERS = {
     "csv": delimited.ingest_bank_csv,
     "aqm": delimited.ingest_aqmoney_csv,
     "aqb-tran": delimited.ingest_transaction_export,
     "aqb-bal": delimited.ingest_balance_export,
+    "aqb6": downloads.ingest_downloads,
     "btx": mt940.ingest_mt940,
+    "mt940": _line_format,
 }
 # Download contexts carry no arrival time of their own; they are ordered
 # ahead of the statement files of the same run.
 CONTEXT_ARRIVAL = "1970-01-01 00:00:00"
-DELIVERY = ["source_file", "arrived_at"]
+REJECT_TYPES = ["string", "timestamp", "string", "bigint", "string", "string"]
+
+
+def files_in_folders(spark: SparkSession, inbox: str, stream: bool = False, max_files: int | None = None) -> DataFrame:
+    """The files in an inbox folder's sub-folders, with their contents: source_file, inbox_format, arrived_at, content.
+
+    What follows the last dot of its sub-folder's name (``inbound.csv``) is a file's format; ``source_file`` is its path
+    within the inbox, and its modification time counts as its arrival. Hidden files are left out, and so are files
+    outside of sub-folders. With ``stream``, files are read as they arrive, ``max_files`` at a time.
+    """
+    reader = spark.readStream if stream else spark.read
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    found = reader.schema(schema).format("binaryFile").load(f"{inbox.rstrip('/')}/*/*")
+    place = F.concat_ws("/", F.slice(F.split("path", "/"), -2, 2))
+    folder = F.substring_index(place, "/", 1)
+    return found.select(place.alias("source_file"), F.substring_index(folder, ".", -1).alias("inbox_format"),
+                        F.col("modificationTime").alias("arrived_at"), "content")
 
 
 def read_inbox(files: DataFrame, contexts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Entries (with their file's arrival time) and rejects of every known
-    format; files of other formats are skipped."""
-    deliveries = files.select("source_file", "arrived_at").dropDuplicates(["source_file"])
-    entries, rejects = [], []
-    for reader in FILE_READERS.values():
-        e, r = reader(files)
-        entries.append(e.select(*ENTRY_COLUMNS))
+    format; files of other formats are skipped. Each file is decoded once."""
+    spark = files.sparkSession
+    known = files.filter(F.col("inbox_format").isin(*FILE_READERS))
+    texts = stored(decode_statement_files(known), "inbox_format")
+    entries = [spark.createDataFrame([], INCOMING_SCHEMA)]
+    rejects = [spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in zip(REJECT_COLUMNS, REJECT_TYPES)))]
+    for row in texts.select("inbox_format").distinct().collect():  # one row per format
+        e, r = FILE_READERS[row["inbox_format"]](texts.filter(F.col("inbox_format") == row["inbox_format"]))
+        entries.append(e.select(*INCOMING_COLUMNS))
         rejects.append(r)
-    all_entries = reduce(DataFrame.unionByName, entries).join(deliveries, "source_file", "left")
     if contexts is not None:
-        ctx = nested.ingest_account_context(contexts).select(*ENTRY_COLUMNS).withColumn(
-            "arrived_at", F.lit(CONTEXT_ARRIVAL).cast("timestamp"))
-        all_entries = all_entries.unionByName(ctx)
-    return all_entries.select(*INCOMING_COLUMNS), reduce(DataFrame.unionByName, rejects)
+        entries.append(nested.ingest_account_context(contexts).select(*ENTRY_COLUMNS).withColumn(
+            "arrived_at", F.lit(CONTEXT_ARRIVAL).cast("timestamp")))
+    return reduce(DataFrame.unionByName, entries), reduce(DataFrame.unionByName, rejects)
 
 
 def quarantine_rejects(files: DataFrame) -> DataFrame:
-    """Every record that cannot be read, with file, position and reason."""
+    """Every record that cannot be read, with file, arrival, position and reason."""
     return read_inbox(files)[1]
 
 
 def _status_rows(files: DataFrame, entries: DataFrame, rejects: DataFrame) -> DataFrame:
     deliveries = files.select(*DELIVERY, "inbox_format").dropDuplicates(DELIVERY)
     e = entries.groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("entries"))
-    r = rejects.groupBy("source_file").agg(F.count(F.lit(1)).alias("rejects"))
-    known = F.col("inbox_format").isin(*FILE_READERS)
-    out = deliveries.join(e, DELIVERY, "left").join(r, "source_file", "left")
+    r = rejects.groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("rejects"))
+    known = F.coalesce(F.col("inbox_format").isin(*FILE_READERS), F.lit(False))
+    out = deliveries.join(e, DELIVERY, "left").join(r, DELIVERY, "left")
     return out.select(
         "source_file", "inbox_format", "arrived_at",
         F.when(~known, F.lit("skipped")).when(F.coalesce(F.col("rejects"), F.lit(0)) > 0, F.lit("failed")).otherwise(
@@ -67,7 +98,7 @@ def _status_rows(files: DataFrame, entries: DataFrame, rejects: DataFrame) -> Da
 
 def file_status(files: DataFrame) -> DataFrame:
     """Per delivered file: format, loaded or failed (any rejected record
-    fails the file, its good records still load), entries and rejects."""
+    fails the file, its good records still load), entries and rejects. Files of unknown formats are skipped."""
     return _status_rows(files, *read_inbox(files))
 
 
@@ -82,7 +113,7 @@ def import_inbox(files: DataFrame, contexts: DataFrame | None, store: LedgerStor
     history = _history(store)
     if history is not None:
         files = files.join(history.where("status = 'loaded'").select(*DELIVERY).distinct(), DELIVERY, "left_anti")
-    entries, rejects = (materialise(part) for part in read_inbox(files, contexts))
+    entries, rejects = (stored(part) for part in read_inbox(files, contexts))
     appended = append_new_entries(entries, store, aliases, normalised=True)
     rejects.withColumn("read_at", F.current_timestamp()).write.mode("append").parquet(f"{store.location}/quarantine")
     _status_rows(files, entries, rejects).withColumn("read_at", F.current_timestamp()).write.mode("append").parquet(

@@ -14,8 +14,10 @@ PENDING = "notedStatement"
 BALANCE_TYPES = ["booked", "noted"]
 
 
-def ingest_account_context(contexts: DataFrame) -> DataFrame:
-    """Flatten per-account contexts: non-pending transactions become
+def context_entries(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Raw entries of per-account contexts: the keys, kind and i (which give their order), and e, the entry's values.
+
+    Non-pending transactions become
     bookings, then balances become closings after same-day cancellation.
 
     Within a run of adjacent balances with one date, an even run leaves
@@ -23,11 +25,9 @@ def ingest_account_context(contexts: DataFrame) -> DataFrame:
     filter, so a booked balance next to a same-day one of another type still
     cancels.
     """
-    rows = contexts.dropDuplicates(["source_file", "account_pos"])
-    txns = rows.select(
-        "source_file", "account_pos", F.posexplode("transactions").alias("i", "t"),
-    ).filter(~F.col("t.type").eqNullSafe(PENDING)).select(
-        "source_file", "account_pos", F.lit(0).alias("kind"), "i",
+    unread = lambda raw: (F.trim(raw) != "") & F.try_to_date(raw, "yyyyMMdd").isNull()
+    txns = rows.select(*keys, F.posexplode("transactions").alias("i", "t")).filter(~F.col("t.type").eqNullSafe(PENDING)).select(
+        *keys, F.lit(0).alias("kind"), "i",
         F.struct(
             F.col("t.bank_code").alias("bank_code"), F.col("t.account_no").alias("account_no"),
             F.lit("B").alias("entry_type"),
@@ -37,35 +37,43 @@ def ingest_account_context(contexts: DataFrame) -> DataFrame:
             F.col("t.party_name").alias("party_name1"), F.col("t.ultimate_debtor").alias("party_name2"),
             F.col("t.party_bank").alias("party_bank"), F.col("t.party_account").alias("party_account"),
             F.when(F.col("t.purpose").isNotNull(), F.array(F.col("t.purpose"))).alias("purpose"),
+            F.coalesce(unread(F.col("t.value_date")), F.lit(False)).alias("bad_value_date"),
         ).alias("e"))
 
-    bals = rows.select("source_file", "account_pos", "bank_code", "account_no", "currency",
-                       F.posexplode("balances").alias("i", "b"))
-    w = Window.partitionBy("source_file", "account_pos").orderBy("i")
+    bals = rows.select(*keys, "bank_code", "account_no", "currency", F.posexplode("balances").alias("i", "b"))
+    w = Window.partitionBy(*keys).orderBy("i")
     bals = bals.withColumn("new_run", F.when(
-        F.lag("b.date").over(w).eqNullSafe(F.col("b.date")), 0).otherwise(1))
+        F.lag("b.date").over(w).eqNullSafe(F.col("b.date")) & (F.row_number().over(w) > 1), 0).otherwise(1))
     bals = bals.withColumn("run", F.sum("new_run").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    run_w = Window.partitionBy("source_file", "account_pos", "run")
+    run_w = Window.partitionBy(*keys, "run")
     bals = bals.withColumn("run_len", F.count(F.lit(1)).over(run_w)).withColumn("run_last", F.max("i").over(run_w))
     survivors = bals.filter((F.col("i") == F.col("run_last")) & (F.col("run_len") % 2 == 1)).filter(
         F.col("b.type").isin(*BALANCE_TYPES))
     closings = survivors.select(
-        "source_file", "account_pos", F.lit(1).alias("kind"), "i",
+        *keys, F.lit(1).alias("kind"), "i",
         F.struct(
             F.col("bank_code"), F.col("account_no"), F.lit("E").alias("entry_type"),
             F.try_to_date(F.col("b.date"), "yyyyMMdd").alias("booking_date"),
             F.lit(None).cast("date").alias("value_date"), F.col("currency"), F.col("b.amount").alias("amount"),
             F.lit(None).cast("string").alias("party_name1"), F.lit(None).cast("string").alias("party_name2"),
             F.lit(None).cast("string").alias("party_bank"), F.lit(None).cast("string").alias("party_account"),
-            F.lit(None).cast("array<string>").alias("purpose"),
+            F.lit(None).cast("array<string>").alias("purpose"), F.lit(False).alias("bad_value_date"),
         ).alias("e"))
-    both = txns.unionByName(closings)
-    numbered = both.withColumn("source_pos", F.row_number().over(
-        Window.partitionBy("source_file").orderBy("account_pos", "kind", "i")) - 1)
-    entries = entry_frame(numbered, {name: F.col("e." + name) for name in [
+    return txns.unionByName(closings)
+
+
+def numbered_entries(found: DataFrame, order: list[str]) -> DataFrame:
+    """Entries of contexts in the stored form, numbered in each file from 0."""
+    numbered = found.withColumn("source_pos", F.row_number().over(Window.partitionBy("source_file").orderBy(*order)) - 1)
+    return normalise_entries(entry_frame(numbered, {name: F.col("e." + name) for name in [
         "bank_code", "account_no", "entry_type", "booking_date", "value_date", "currency", "amount",
-        "party_name1", "party_name2", "party_bank", "party_account", "purpose"]})
-    return normalise_entries(entries)
+        "party_name1", "party_name2", "party_bank", "party_account", "purpose"]}))
+
+
+def ingest_account_context(contexts: DataFrame) -> DataFrame:
+    """Flatten per-account contexts to bookings and closings; see :func:`context_entries`."""
+    keys = ["source_file", "account_pos"]
+    return numbered_entries(context_entries(contexts.dropDuplicates(keys), keys), ["account_pos", "kind", "i"])
 
 
 # Legacy bookkeeping tables ----------------------------------------------------------

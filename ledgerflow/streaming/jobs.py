@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from ledgerflow.operators.categories import booking_lines
 from ledgerflow.plans import importing, inbox
 from ledgerflow.plans.store import LedgerStore
-from ledgerflow.schema import INCOMING_SCHEMA, LEDGER_SCHEMA, STATEMENT_FILES_SCHEMA
+from ledgerflow.schema import INCOMING_SCHEMA, LEDGER_SCHEMA
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -84,15 +84,14 @@ def latest_totals(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(output).groupBy(*keys).agg(newest).select(*keys, "newest.*")
 
 
-def stream_inbox(spark: SparkSession, files_path: str, store: LedgerStore, aliases: DataFrame, checkpoint: str,
-                 available_now: bool = True, max_files: int | None = None):
+def stream_inbox(files: DataFrame, store: LedgerStore, aliases: DataFrame, checkpoint: str, available_now: bool = True):
     """Import statement files continuously: each micro-batch is one run of the
-    inbox, which records every file's status in the store."""
-    source = stream_parquet(spark, files_path, STATEMENT_FILES_SCHEMA, max_files)
+    inbox, which records every file's status in the store. ``files`` is a stream of a table
+    of files or of inbox folders (:func:`ledgerflow.plans.inbox.files_in_folders`)."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         inbox.import_inbox(batch, None, store, aliases)
 
-    writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = files.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
