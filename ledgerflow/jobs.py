@@ -16,7 +16,7 @@ from ledgerflow.plans import importing, inbox, setup
 from ledgerflow.plans.store import LedgerStore
 from ledgerflow.schema import INCOMING_COLUMNS, LEDGER_SCHEMA, STATEMENT_FILES_SCHEMA
 from ledgerflow.streaming import jobs as streams
-from ledgerflow.session import materialise, new_run_dir
+from ledgerflow.session import new_run_dir, stored
 from ledgerflow.sources import delimited, downloads, mt940, mt940_lines, nested, statements
 from ledgerflow.sources.tables import read_ledger, read_table, table_path
 
@@ -168,7 +168,7 @@ def _incoming(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _batch(spark: SparkSession, root: str) -> DataFrame:
-    return materialise(normalise.prepared_batch(_incoming(spark, root)))
+    return stored(normalise.prepared_batch(_incoming(spark, root)))
 
 
 def _aliases(spark: SparkSession, root: str) -> DataFrame:
@@ -215,7 +215,7 @@ def lookback_refresh(spark: SparkSession, root: str, as_of: str = AS_OF, days: i
     """Bookings of a download re-reading the last ``days`` days not yet stored."""
     since = F.date_sub(F.lit(as_of).cast("date"), days)
     recent = _incoming(spark, root).filter(F.col("booking_date") >= since)
-    batch = materialise(normalise.prepared_batch(recent))
+    batch = stored(normalise.prepared_batch(recent))
     return matching.surviving_entries(batch, _ledger(spark, root), _aliases(spark, root)).select(*INCOMING_COLUMNS)
 
 

@@ -25,16 +25,15 @@ by prefix, so the rule is neither symmetric nor transitive.
 
 from __future__ import annotations
 
-import pandas as pd
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from ledgerflow.functions.columns import purpose_key
 from ledgerflow.operators.normalise import DELIVERIES_SQL, arrival_struct
 from ledgerflow.schema import ARRIVAL_ORDER, DELIVERY_KEY
-from ledgerflow.session import materialise, ship_package
+from ledgerflow.session import stored
 
 DUPLICATE_CODES = (21, 900)
 BLOCK = ["account_no", "entry_type", "amount"]
@@ -72,25 +71,6 @@ def rule_code(n: str = "n_", o: str = "o_", alias_col: str = "is_alias") -> F.Co
     return code.when(~prefix, F.lit(-900)).otherwise(F.lit(900))
 
 
-def rule_code_py(new: dict, old: dict) -> int:
-    """The same rule for one pair of plain values (used inside the batch fold);
-    a row carries the codes of its bank's merged banks."""
-    nb, ob = new["bank_code"], old["bank_code"]
-    alias = new["merged_codes"] is not None and ob in new["merged_codes"]
-    if nb != ob and not alias:
-        return -20
-    if alias and new["booking_date"] == old["booking_date"]:
-        return 21
-    for name, value in COMPARED_TEXTS:
-        a, b = new[name], old[name]
-        if a is not None and b is not None and a != b:
-            return value
-    a, b = new["pkey"] or "", old["pkey"] or ""
-    if not (a.startswith(b) or b.startswith(a)):
-        return -900
-    return 900
-
-
 def _probe_dates() -> F.Column:
     return F.array_distinct(F.filter(F.array(F.col("booking_date"), F.col("value_date")), lambda d: d.isNotNull()))
 
@@ -113,17 +93,15 @@ def candidate_pairs(batch: DataFrame, ledger: DataFrame, with_fields: bool = Fal
         batch = with_match_fields(batch)
     probes = batch.select(*probe_cols, F.explode(_probe_dates()).alias("probe_date"))
     stored_cols = ["entry_id"] + BLOCK + (MATCH_FIELDS if with_fields else ["booking_date"])
-    stored = ledger
-    if with_fields:
-        stored = with_match_fields(stored)
+    old = with_match_fields(ledger) if with_fields else ledger
     lo, hi = _date_bounds(batch)
     if lo is None:
-        stored = stored.limit(0)
+        old = old.limit(0)
     else:
-        stored = stored.filter(F.col("booking_date").between(F.lit(lo), F.lit(hi)))
-    stored = stored.select(*[F.col(c).alias("o_" + c) for c in dict.fromkeys(stored_cols)])
-    cond = [probes[c].eqNullSafe(stored["o_" + c]) for c in BLOCK] + [probes["probe_date"] == stored["o_booking_date"]]
-    pairs = probes.join(stored, cond, "inner")
+        old = old.filter(F.col("booking_date").between(F.lit(lo), F.lit(hi)))
+    old = old.select(*[F.col(c).alias("o_" + c) for c in dict.fromkeys(stored_cols)])
+    cond = [probes[c].eqNullSafe(old["o_" + c]) for c in BLOCK] + [probes["probe_date"] == old["o_booking_date"]]
+    pairs = probes.join(old, cond, "inner")
     if not with_fields:
         return pairs.select(*DELIVERY_KEY, F.col("o_entry_id").alias("entry_id"))
     renamed = [F.col(c).alias("n_" + c) for c in MATCH_FIELDS]
@@ -160,92 +138,47 @@ def new_entries(batch: DataFrame, ledger: DataFrame, aliases: DataFrame) -> Data
 
 # In-batch deduplication --------------------------------------------------------
 
-FOLD_SCHEMA = T.StructType([
-    T.StructField("source_file", T.StringType()),
-    T.StructField("source_pos", T.LongType()),
-    T.StructField("kept", T.BooleanType()),
-    T.StructField("matched_source_file", T.StringType()),
-    T.StructField("matched_source_pos", T.LongType()),
-    T.StructField("rule_code", T.IntegerType()),
-])
-
-
-def _fold_partitions():
-    """Walk rows sorted by block, date segment and arrival; within a segment keep a row
-    unless it matches an earlier kept row (the later row is the new one; its
-    value date is probed). Dropped rows report the earliest kept row they
-    match. Only the kept rows of the current block are held in memory."""
-    def clean(v):
-        return None if v is None or v is pd.NaT or (isinstance(v, float) and pd.isna(v)) else v
-
-    columns = [f.name for f in FOLD_SCHEMA.fields]
-
-    def run(batches):
-        block = None
-        kept_on: dict = {}
-        for pdf in batches:
-            out = []
-            for r in pdf.to_dict("records"):
-                r = {k: clean(v) for k, v in r.items()}
-                key = (r["account_no"], r["entry_type"], r["amount"], r["segment"])
-                if key != block:
-                    block, kept_on = key, {}
-                dates = [r["booking_date"]]
-                if r["value_date"] is not None and r["value_date"] != r["booking_date"]:
-                    dates.append(r["value_date"])
-                candidates = sorted((k for d in dates for k in kept_on.get(d, ())), key=lambda k: k["_order"])
-                hit = None
-                for k in candidates:
-                    code = rule_code_py(r, k)
-                    if code in DUPLICATE_CODES:
-                        hit = (k, code)
-                        break
-                if hit is None:
-                    r["_order"] = (r["arrived_at"], r["source_file"], r["source_pos"])
-                    kept_on.setdefault(r["booking_date"], []).append(r)
-                    out.append((r["source_file"], r["source_pos"], True, None, None, 0))
-                else:
-                    k = hit[0]
-                    out.append((r["source_file"], r["source_pos"], False, k["source_file"], k["source_pos"], hit[1]))
-            yield pd.DataFrame(out, columns=columns)
-    return run
-
-
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: list, how: str = "inner") -> DataFrame:
-    """Join on equal keys where a missing value equals a missing value."""
-    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
-    return left.join(renamed, [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys], how).drop(
-        *[f"_right_{k}" for k in keys])
-
-
-def with_date_segments(rows: DataFrame) -> DataFrame:
-    """Number the date segments of each block: a row spans its booking and
-    value dates, and overlapping spans chain into one segment. A row only
-    probes its own two dates and is only found on its booking date, so rows of
-    different segments never meet and each segment folds on its own. A block
-    booked daily with equal dates splits into one segment per day.
-
-    Segments come from the distinct spans of a block (bounded by its dates,
-    not its rows): sorted by start, a span opens a segment when it starts after
-    every earlier span ends. A block with a missing booking date stays one
-    segment, because such rows meet each other on the missing date.
+def settled(links: DataFrame) -> DataFrame:
+    """Whether each row is kept (id, kept), given links from rows to earlier ones that they match (later, earlier).
+
+    A row is kept unless it matches an earlier row that is kept. That is settled in rounds, for all rows at
+    once: the first rows of all are kept, and what is known of them settles those that link to them. Where a row
+    depends on a single other one, links to it are passed on to that other one, so a chain of rows is
+    settled in as many rounds as its length has binary digits.
     """
-    lo = F.when(F.col("booking_date").isNotNull(), F.least("booking_date", "value_date"))
-    hi = F.when(F.col("booking_date").isNotNull(), F.greatest("booking_date", "value_date"))
-    spans = rows.select(*BLOCK, lo.alias("span_lo"), hi.alias("span_hi")).distinct()
-    ordered = Window.partitionBy(*BLOCK).orderBy("span_lo", "span_hi")
-    reach = F.max("span_hi").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(reach.isNull() | (F.col("span_lo") > reach), 1).otherwise(0)
-    missing = F.max(F.col("span_lo").isNull().cast("int")).over(Window.partitionBy(*BLOCK))
-    numbered = spans.withColumn("opens", opens).select(
-        *BLOCK, "span_lo", "span_hi",
-        F.when(missing == 1, F.lit(0)).otherwise(
-            F.sum("opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0))).alias("segment"))
-    keyed = rows.withColumn("span_lo", lo).withColumn("span_hi", hi)
-    keys = BLOCK + ["span_lo", "span_hi"]
-    return keyed.alias("r").join(
-        numbered.alias("s"), [F.col("r." + c).eqNullSafe(F.col("s." + c)) for c in keys], "inner"
-    ).select("r.*", "s.segment").drop("span_lo", "span_hi")
+    # A link asks whether the earlier row is kept; the later row is kept if all answers are as wanted.
+    links = links.select("later", "earlier", F.lit(False).alias("wanted")).distinct()
+    known = stored(links.select(F.col("earlier").alias("id")).distinct().join(links.select(F.col("later").alias("id")), "id", "left_anti")
+                   .withColumn("kept", F.lit(True)))
+    found = [known]
+    while not links.isEmpty():
+        asked = stored(links.join(known.withColumnRenamed("id", "earlier"), "earlier", "left"))
+        answer = F.col("kept") == F.col("wanted")
+        state = asked.groupBy("later").agg(F.bool_or(~answer).alias("dropped"), F.bool_and(F.coalesce(answer, F.lit(False))).alias("all"))
+        known = stored(state.where("dropped or all").select(F.col("later").alias("id"), F.col("all").alias("kept")))
+        found.append(known)
+        links = asked.where("kept is null").join(known.select(F.col("id").alias("later")), "later", "left_anti").drop("kept")
+        single = links.groupBy(F.col("later").alias("earlier")).agg(
+            F.count(F.lit(1)).alias("n"), F.first("earlier").alias("next"), F.first("wanted").alias("next_wanted")).where("n = 1").drop("n")
+        passed_on = links.join(single, "earlier", "left")
+        links = stored(passed_on.select("later", F.coalesce("next", "earlier").alias("earlier"), F.when(F.col("next").isNull(), F.col("wanted")).otherwise(
+            F.col("wanted") == F.col("next_wanted")).alias("wanted")).distinct())
+    return reduce(DataFrame.unionByName, found)
+
+
+def earlier_matches(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Pairs of a row and an earlier one of the batch that it duplicates: later, earlier (ids) and rule_code.
+
+    A row finds earlier ones on its booking date and its value date."""
+    new_columns = [F.col(c).alias("n_" + c) for c in [*BLOCK, *MATCH_FIELDS]]
+    dates = F.array_distinct(F.array(F.col("booking_date"), F.coalesce("value_date", "booking_date")))
+    new = rows.select(F.col("id").alias("later"), *new_columns, F.explode(dates).alias("on"))
+    old = rows.select(F.col("id").alias("earlier"), *[F.col(c).alias("o_" + c) for c in [*BLOCK, *MATCH_FIELDS]])
+    same_block = [F.col("n_" + c).eqNullSafe(F.col("o_" + c)) for c in BLOCK]
+    pairs = new.join(old, [*same_block, F.col("on").eqNullSafe(F.col("o_booking_date")), F.col("earlier") < F.col("later")])
+    merged = alias_pairs(aliases).select(F.col("bank_code").alias("n_bank_code"), F.col("alias_code").alias("o_bank_code"), F.lit(True).alias("alias"))
+    pairs = pairs.join(merged, ["n_bank_code", "o_bank_code"], "left").withColumn("is_alias", F.col("alias").isNotNull())
+    return pairs.select("later", "earlier", rule_code().alias("rule_code")).where(F.col("rule_code").isin(*DUPLICATE_CODES))
 
 
 def batch_fold(batch: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -254,57 +187,28 @@ def batch_fold(batch: DataFrame, aliases: DataFrame) -> DataFrame:
 
     1. Rows equal in every compared field and both dates are one class: a
        later member always matches the first (and is blocked by whatever
-       blocks the first), so only the first enters the fold.
-    2. A first member with no earlier row in its block on its booking or
-       value date cannot be blocked; blocks where every row is like that are
-       kept without folding.
-    3. Remaining rows are split into date segments of their block
-       (``with_date_segments``), hash-partitioned by block and segment,
-       sorted by block, segment and arrival inside each partition and folded
-       in one streaming pass per partition, carrying only the compared
-       fields. A hot block spread over many days thus folds in many tasks.
+       blocks the first), so only first members are compared. However many copies a
+       booking has, they make no pairs.
+    2. A join finds the earlier rows that each row duplicates (``earlier_matches``).
+    3. Which of them are kept is settled in rounds (``settled``).
     """
-    rows = with_match_fields(batch).withColumn("arrival", arrival_struct())
-    cls = BLOCK + MATCH_FIELDS + ["value_date"]
-    firsts = rows.groupBy(*cls).agg(F.min("arrival").alias("first_arrival"))
-    members = materialise(rows.alias("r").join(
-        firsts.alias("f"), [F.col("r." + c).eqNullSafe(F.col("f." + c)) for c in cls], "inner"
-    ).select("r.*", F.col("f.first_arrival")))
-    reps = members.filter(F.col("arrival") == F.col("first_arrival")).drop("first_arrival")
-    copies = members.filter(F.col("arrival") != F.col("first_arrival")).select(
-        *DELIVERY_KEY, F.col("first_arrival.source_file").alias("rep_file"),
-        F.col("first_arrival.source_pos").alias("rep_pos"))
-
-    # Earliest arrival per block and booking date, to find rows that could be blocked.
-    earliest = reps.groupBy(*BLOCK, F.col("booking_date").alias("d")).agg(F.min("arrival").alias("first_on_day"))
-    probes = reps.select(*BLOCK, "arrival", F.explode(_probe_dates()).alias("d"))
-    blocked_risk = _join_null_safe(probes, earliest, BLOCK + ["d"]).filter(F.col("first_on_day") < F.col("arrival"))
-    busy_blocks = blocked_risk.select(*BLOCK).distinct().withColumn("busy", F.lit(True))
-    flagged = materialise(_join_null_safe(reps, busy_blocks, BLOCK, "left").select(
-        *BLOCK, *ARRIVAL_ORDER, "value_date", *MATCH_FIELDS, F.coalesce(F.col("busy"), F.lit(False)).alias("busy")))
-
-    ship_package(batch.sparkSession)
-    merged = alias_pairs(aliases).groupBy("bank_code").agg(F.collect_set("alias_code").alias("merged_codes"))
-    segmented = with_date_segments(flagged.filter("busy").drop("busy")).join(merged, "bank_code", "left")
-    ordered = segmented.repartition(*BLOCK, "segment").sortWithinPartitions(*BLOCK, "segment", *ARRIVAL_ORDER)
-    folded = ordered.mapInPandas(_fold_partitions(), FOLD_SCHEMA)
-    simple = flagged.filter(~F.col("busy")).select(
-        *DELIVERY_KEY, F.lit(True).alias("kept"), F.lit(None).cast("string").alias("matched_source_file"),
-        F.lit(None).cast("bigint").alias("matched_source_pos"), F.lit(0).alias("rule_code"))
-    rep_status = materialise(folded.unionByName(simple))
-
-    # A copy is dropped: matched to its first member when that was kept, else
-    # to what the first member matched, with the same code.
-    rs = rep_status.alias("s")
-    copy_status = copies.join(
-        rs, (copies.rep_file == F.col("s.source_file")) & (copies.rep_pos == F.col("s.source_pos")), "inner"
-    ).select(
-        copies.source_file, copies.source_pos, F.lit(False).alias("kept"),
-        F.when(F.col("s.kept"), F.col("rep_file")).otherwise(F.col("s.matched_source_file")).alias("matched_source_file"),
-        F.when(F.col("s.kept"), F.col("rep_pos")).otherwise(F.col("s.matched_source_pos")).alias("matched_source_pos"),
-        F.when(F.col("s.kept"), F.lit(900)).otherwise(F.col("s.rule_code")).alias("rule_code"),
-    )
-    return rep_status.unionByName(copy_status)
+    fields = dict.fromkeys([*BLOCK, *MATCH_FIELDS, "value_date"])
+    rows = with_match_fields(batch).select(arrival_struct().alias("id"), *fields)
+    rows = stored(rows.withColumn("same", F.md5(F.to_json(F.struct(*fields)))))
+    firsts = stored(rows.groupBy("same").agg(F.min("id").alias("first")))
+    reps = rows.join(firsts.select(F.col("first").alias("id")), "id", "left_semi").drop("same")
+    pairs = stored(earlier_matches(reps, aliases))
+    status = settled(pairs).withColumnRenamed("id", "first")
+    kept_pairs = pairs.join(status.where("kept").select(F.col("first").alias("earlier")), "earlier", "left_semi")
+    match = kept_pairs.groupBy(F.col("later").alias("first")).agg(F.min(F.struct("earlier", "rule_code")).alias("match"))
+
+    # A copy is matched to its first member when that was kept, else to what the first member matched.
+    judged = rows.join(firsts, "same").join(match, "first", "left")
+    blocked, copy = F.col("match").isNotNull(), F.col("id") != F.col("first")
+    of = F.when(blocked, F.col("match.earlier")).when(copy, F.col("first"))
+    return judged.select(
+        "id.source_file", "id.source_pos", (~blocked & ~copy).alias("kept"), of["source_file"].alias("matched_source_file"),
+        of["source_pos"].alias("matched_source_pos"), F.when(blocked, F.col("match.rule_code")).when(copy, 900).otherwise(0).alias("rule_code"))
 
 
 def dedupe_batch(batch: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -323,9 +227,9 @@ def import_audit(batch: DataFrame, ledger: DataFrame, aliases: DataFrame, dry_ru
     """One verdict per delivery: ignored for a stored match (lowest id and its
     code), ignored for an earlier kept row of the batch (unless a dry run), or
     accepted with code 0."""
-    stored = materialise(ledger_matches(batch, ledger, aliases))
+    known = stored(ledger_matches(batch, ledger, aliases))
     keys = batch.select(*DELIVERY_KEY)
-    audit = keys.join(stored, DELIVERY_KEY, "left")
+    audit = keys.join(known, DELIVERY_KEY, "left")
     if dry_run:
         return audit.select(
             *DELIVERY_KEY,
@@ -333,7 +237,7 @@ def import_audit(batch: DataFrame, ledger: DataFrame, aliases: DataFrame, dry_ru
             F.coalesce(F.col("rule_code"), F.lit(0)).cast("int").alias("rule_code"),
             F.col("matched_id").cast("bigint").alias("matched_id"),
         )
-    fresh = batch.join(stored.select(*DELIVERY_KEY), DELIVERY_KEY, "left_anti")
+    fresh = batch.join(known.select(*DELIVERY_KEY), DELIVERY_KEY, "left_anti")
     fold = batch_fold(fresh, aliases).select(
         *DELIVERY_KEY, F.col("kept"), "matched_source_file", "matched_source_pos",
         F.col("rule_code").alias("batch_code"))

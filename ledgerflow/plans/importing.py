@@ -10,7 +10,7 @@ from ledgerflow.operators.matching import surviving_entries
 from ledgerflow.operators.annotations import apply_annotations, upsert_cash_entries
 from ledgerflow.operators.normalise import distinct_deliveries, prepared_batch
 from ledgerflow.plans.store import LedgerStore
-from ledgerflow.session import materialise
+from ledgerflow.session import stored
 from ledgerflow.schema import ANNOTATION_FIELDS, ARRIVAL_ORDER, LEDGER_COLUMNS
 
 
@@ -27,7 +27,7 @@ def to_ledger_rows(entries: DataFrame, first_id: int) -> DataFrame:
 def plan_append(incoming: DataFrame, ledger: DataFrame, aliases: DataFrame, first_id: int,
                 normalised: bool = False) -> DataFrame:
     """The rows an import would append, without writing them."""
-    batch = materialise(distinct_deliveries(incoming) if normalised else prepared_batch(incoming))
+    batch = stored(distinct_deliveries(incoming) if normalised else prepared_batch(incoming))
     return to_ledger_rows(surviving_entries(batch, ledger, aliases), first_id)
 
 

@@ -110,25 +110,34 @@ def test_normalise_forms(spark):
     assert (b.account_no, b.currency, len(b.reference)) == ("bAR ", "EUR", 27)
 
 
-def test_date_segments_chain_overlapping_spans(spark):
-    cols = "account_no string, entry_type string, amount decimal(15,2), booking_date date, value_date date, n int"
-    d = dt.date
-    rows = [
-        ("A", "B", 1, d(2024, 3, 1), d(2024, 3, 3), 0),   # spans 1..3
-        ("A", "B", 1, d(2024, 3, 3), None, 1),            # touches the first at day 3
-        ("A", "B", 1, d(2024, 3, 5), d(2024, 3, 4), 2),   # 4..5, apart from 1..3
-        ("A", "B", 1, d(2024, 3, 9), d(2024, 3, 9), 3),   # alone
-        ("A", "B", 1, d(2024, 3, 9), d(2024, 3, 9), 4),   # same day as the row before
-        ("C", "B", 1, d(2024, 3, 1), None, 5),            # a missing booking date in the block
-        ("C", "B", 1, None, d(2024, 3, 20), 6),           # keeps the whole block in one segment
-        ("C", "B", 1, d(2024, 3, 30), None, 7),
-    ]
-    frame = spark.createDataFrame([(a, t, decimal.Decimal(x), b, v, n) for a, t, x, b, v, n in rows], cols)
-    seg = {r.n: r.segment for r in matching.with_date_segments(frame).collect()}
-    assert len(seg) == len(rows)
-    assert seg[0] == seg[1] != seg[2] != seg[3] == seg[4]
-    assert len({seg[0], seg[2], seg[3]}) == 3
-    assert seg[5] == seg[6] == seg[7]
+@pytest.mark.parametrize("newest_first", [True, False])
+def test_daily_series_with_value_dates_a_day_later(spark, aliases, newest_first):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(d) for d in range(70)]
+    rows = [{**NEW, "booking_date": d, "value_date": d + dt.timedelta(1), "source_file": "f", "source_pos": 69 - i if newest_first else i}
+            for i, d in enumerate(days)]
+    rows += [{**rows[7], "source_pos": 100}, {**rows[8], "source_pos": 101, "purpose": ["something else"]}]
+    kept, want = {}, {}
+    for r in sorted(rows, key=lambda r: r["source_pos"]):  # the rule, row by row
+        key = "x" if r["purpose"] == ["something else"] else "r"
+        found = [k for k in sorted(kept) if kept[k] in ((key, r["booking_date"]), (key, r["value_date"]))]
+        want[r["source_pos"]] = found[0] if found else None
+        if not found:
+            kept[r["source_pos"]] = (key, r["booking_date"])
+    batch = normalise.prepared_batch(incoming_frame(spark, rows))
+    got = {r.source_pos: (r.kept, r.matched_source_pos) for r in matching.batch_fold(batch, aliases).collect()}
+    assert got == {k: (m is None, m) for k, m in want.items()}
+    assert len(kept) == (36 if newest_first else 71)
+
+
+def test_links_are_settled_as_one_after_the_other(spark):
+    import random
+    rng = random.Random(5)
+    links = {(r, k) for r in range(1, 300) for k in rng.sample(range(max(0, r - 9), r), min(r, rng.choice([0, 1, 1, 1, 1, 2, 3])))}
+    kept = {}
+    for r in range(300):
+        kept[r] = not any(kept[k] for later, k in links if later == r)
+    got = {r.id: r.kept for r in matching.settled(spark.createDataFrame(sorted(links), "later int, earlier int")).collect()}
+    assert got == {r: kept[r] for r in {x for link in links for x in link}}
 
 
 def test_fold_matches_across_days_inside_a_segment(spark, aliases):
