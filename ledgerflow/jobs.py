@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import (annotations, balances, categories, digest, export, matching, normalise, positions,
                                   recurring, reports, suggest)
 from ledgerflow.plans import importing, inbox, setup
+from ledgerflow.plans.ledger_table import LedgerTable
 from ledgerflow.plans.store import LedgerStore
 from ledgerflow.schema import INCOMING_COLUMNS, LEDGER_SCHEMA, STATEMENT_FILES_SCHEMA
 from ledgerflow.streaming import jobs as streams
@@ -385,15 +386,20 @@ def _store(spark: SparkSession, root: str, location: str | None = None) -> Ledge
     return LedgerStore(spark, location or new_run_dir(spark, "ledger-store"), base=[table_path(root, "ledger_entries")])
 
 
-def ledger_setup(spark: SparkSession, root: str, name: str = "ledger") -> DataFrame:
-    """Register the ledger and its four report views; rows per view."""
-    return setup.setup_summary(spark, setup.create_ledger(spark, _store(spark, root), name))
+def _ledger_table(spark: SparkSession, name: str, location: str | None) -> LedgerTable:
+    """A lasting ledger; without a location a new one in the session's work folder."""
+    return LedgerTable(spark, name, location or new_run_dir(spark, "ledger-table"), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def scheduled_run(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+def ledger_setup(spark: SparkSession, root: str, name: str = "ledger", location: str | None = None) -> DataFrame:
+    """Create the lasting ledger table and its four report views where they are missing; rows of each."""
+    return setup.setup_summary(spark, _ledger_table(spark, name, location).create(_ledger(spark, root)))
+
+
+def scheduled_run(spark: SparkSession, root: str, as_of: str = AS_OF, name: str = "ledger", location: str | None = None) -> DataFrame:
     """The periodic run: setup, lookback import, inbox import, digests."""
     return setup.scheduled_run(
-        spark, _store(spark, root), _incoming(spark, root), _files(spark, root),
+        _ledger_table(spark, name, location), _ledger(spark, root), _incoming(spark, root), _files(spark, root),
         read_table(spark, root, "account_contexts"), read_table(spark, root, "watched_accounts"),
         _aliases(spark, root), as_of)
 

@@ -76,8 +76,10 @@ def _probe_dates() -> F.Column:
 
 
 def _date_bounds(batch: DataFrame):
-    row = batch.select(F.explode(_probe_dates()).alias("d")).agg(F.min("d"), F.max("d")).first()
-    return row[0], row[1]
+    """First and last date that the batch looks for, and whether a row lacks one of the exactly compared values."""
+    lacking = F.coalesce(*[F.when(F.col(c).isNull(), True) for c in BLOCK], F.lit(False))
+    row = batch.select(F.explode(_probe_dates()).alias("d"), lacking.alias("lacking")).agg(F.min("d"), F.max("d"), F.bool_or("lacking")).first()
+    return tuple(row)
 
 
 def candidate_pairs(batch: DataFrame, ledger: DataFrame, with_fields: bool = False) -> DataFrame:
@@ -94,13 +96,15 @@ def candidate_pairs(batch: DataFrame, ledger: DataFrame, with_fields: bool = Fal
     probes = batch.select(*probe_cols, F.explode(_probe_dates()).alias("probe_date"))
     stored_cols = ["entry_id"] + BLOCK + (MATCH_FIELDS if with_fields else ["booking_date"])
     old = with_match_fields(ledger) if with_fields else ledger
-    lo, hi = _date_bounds(batch)
+    lo, hi, lacking = _date_bounds(batch)
     if lo is None:
         old = old.limit(0)
     else:
         old = old.filter(F.col("booking_date").between(F.lit(lo), F.lit(hi)))
     old = old.select(*[F.col(c).alias("o_" + c) for c in dict.fromkeys(stored_cols)])
-    cond = [probes[c].eqNullSafe(old["o_" + c]) for c in BLOCK] + [probes["probe_date"] == old["o_booking_date"]]
+    # Plain equality leaves a ledger that is clustered by these columns where it lies.
+    cond = [probes[c].eqNullSafe(old["o_" + c]) if lacking else probes[c] == old["o_" + c] for c in BLOCK]
+    cond.append(probes["probe_date"] == old["o_booking_date"])
     pairs = probes.join(old, cond, "inner")
     if not with_fields:
         return pairs.select(*DELIVERY_KEY, F.col("o_entry_id").alias("entry_id"))

@@ -1,4 +1,4 @@
-"""Setting up a ledger under a chosen name, and the periodic run."""
+"""The periodic run over a lasting ledger."""
 
 from __future__ import annotations
 
@@ -7,47 +7,25 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import balances, categories, digest, reports
+from ledgerflow.operators import digest
 from ledgerflow.plans import importing, inbox
-from ledgerflow.plans.store import LedgerStore
-
-REPORT_VIEWS = {
-    "cat": lambda ledger: categories.category_lines(ledger, distinct=True),
-    "manual": reports.cash_entries,
-    "balance": balances.monthly_balance_report,
-    "todo": reports.uncategorised_bookings,
-}
-
-
-def create_ledger(spark: SparkSession, store: LedgerStore, name: str = "ledger") -> list[str]:
-    """Register the ledger under ``name`` and its four report views
-    (``<name>_cat``, ``_manual``, ``_balance``, ``_todo``). Repeatable: an
-    existing registration is replaced, stored rows are never touched."""
-    ledger = store.read()
-    ledger.createOrReplaceTempView(name)
-    names = [name]
-    for suffix, build in REPORT_VIEWS.items():
-        view = f"{name}_{suffix}"
-        build(spark.table(name)).createOrReplaceTempView(view)
-        names.append(view)
-    return names
+from ledgerflow.plans.ledger_table import LedgerTable
 
 
 def setup_summary(spark: SparkSession, names: list[str]) -> DataFrame:
-    """Rows per registered table and view."""
+    """Rows per table and view."""
     counts = [spark.table(n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("name"), "rows")
               for n in names]
     return reduce(DataFrame.unionByName, counts)
 
 
-def scheduled_run(spark: SparkSession, store: LedgerStore, download: DataFrame, files: DataFrame,
+def scheduled_run(ledger: LedgerTable, first: DataFrame, download: DataFrame, files: DataFrame,
                   contexts: DataFrame | None, watched: DataFrame, aliases: DataFrame, as_of: str,
-                  lookback_days: int = 90, name: str = "ledger") -> DataFrame:
-    """Set up the ledger if needed, import the lookback part of the download
-    and the inbox, refresh the views and produce the account digests."""
-    create_ledger(spark, store, name)
+                  lookback_days: int = 90) -> DataFrame:
+    """Set up the ledger if needed (with the rows ``first``), import the lookback part of the download
+    and the inbox, and produce the account digests."""
+    ledger.create(first)
     since = F.date_sub(F.lit(as_of).cast("date"), lookback_days)
-    importing.append_new_entries(download.filter(F.col("booking_date") >= since), store, aliases)
-    inbox.import_inbox(files, contexts, store, aliases)
-    create_ledger(spark, store, name)
-    return digest.account_digest(spark.table(name), watched, as_of)
+    importing.append_new_entries(download.filter(F.col("booking_date") >= since), ledger, aliases)
+    inbox.import_inbox(files, contexts, ledger, aliases)
+    return digest.account_digest(ledger.read(), watched, as_of)
