@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import (annotations, balances, categories, digest, export, matching, normalise, positions,
-                                  recurring, reports, suggest)
-from ledgerflow.plans import importing, inbox, setup
+from ledgerflow.operators import (annotations, balances, categories, digest, export, forecast, matching, normalise,
+                                  positions, recurring, reports, successions, suggest, transfers)
+from ledgerflow.plans import importing, inbox, merging, setup
 from ledgerflow.plans.ledger_table import LedgerTable
 from ledgerflow.plans.store import LedgerStore
 from ledgerflow.schema import INCOMING_COLUMNS, LEDGER_SCHEMA, STATEMENT_FILES_SCHEMA
@@ -234,6 +234,18 @@ def append_new_entries(spark: SparkSession, root: str, store_location: str | Non
     return importing.append_new_entries(_incoming(spark, root), store, _aliases(spark, root))
 
 
+def merge_ledgers(spark: SparkSession, root: str, store_location: str | None = None) -> DataFrame:
+    """The stored ledger with the branch's entries merged in."""
+    return merging.merge_ledger(_store(spark, root, store_location), _branch(spark, root), _aliases(spark, root))
+
+
+def restate_merged_banks(spark: SparkSession, root: str, as_of: str = AS_OF, store_location: str | None = None) -> DataFrame:
+    """Store the ledger with today's bank codes as its new version."""
+    store = _store(spark, root, store_location)
+    store.publish(successions.restate_banks(store.read(), read_table(spark, root, "bank_successions"), as_of), whole=True)
+    return store.read()
+
+
 # Statement files ---------------------------------------------------------------------
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
@@ -445,7 +457,7 @@ def suggest_categories(spark: SparkSession, root: str) -> DataFrame:
     return suggest.suggest_categories(_ledger(spark, root))
 
 
-# Cash flow and recurring payments -------------------------------------------------
+# Cash flow, transfers and recurring payments -------------------------------------------------
 
 def monthly_cashflow(spark: SparkSession, root: str) -> DataFrame:
     """Money in, out and net per account and month beside the month-end balance change."""
@@ -470,3 +482,17 @@ def category_budget_report(spark: SparkSession, root: str) -> DataFrame:
 def recurring_payments(spark: SparkSession, root: str) -> DataFrame:
     """Standing orders and direct debits with their next expected date."""
     return recurring.recurring_payments(_ledger(spark, root))
+
+
+def _branch(spark: SparkSession, root: str) -> DataFrame:
+    return read_ledger(spark, table_path(root, "branch_entries"))
+
+
+def internal_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Transfers between own accounts, and whether they arrived."""
+    return transfers.internal_transfers(_branch(spark, root))
+
+
+def cash_flow_forecast(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Each account's expected net cash flow in each of the next 13 weeks."""
+    return forecast.cash_flow_forecast(_branch(spark, root), as_of)

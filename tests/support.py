@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["ledger_entries", "incoming_entries", "statement_files", "account_contexts", "legacy_bookings",
           "legacy_text_lines", "annotation_edits", "cash_rows", "watched_accounts", "bank_aliases",
-          "category_budgets"]
+          "category_budgets", "branch_entries", "bank_successions"]
 
 
 def data_root(scale: str) -> str:
