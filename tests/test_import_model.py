@@ -35,11 +35,9 @@ def candidates(row, pool):
     return out
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def model(request, spark):
-    root = data_root(request.param)
-    batch = jobs._batch(spark, root).withColumn("pkey", purpose_key("purpose"))
-    rows = [r.asDict() for r in batch.orderBy("arrived_at", "source_file", "source_pos").collect()]
+def sequential(spark, root, batch):
+    """Verdicts and judged pairs of reading a batch row by row."""
+    rows = [r.asDict() for r in batch.withColumn("pkey", purpose_key("purpose")).orderBy("arrived_at", "source_file", "source_pos").collect()]
     ledger = [r.asDict() for r in jobs._ledger(spark, root).withColumn("pkey", purpose_key("purpose")).collect()]
     aliases = set()
     for r in jobs._aliases(spark, root).collect():
@@ -67,7 +65,21 @@ def model(request, spark):
         else:
             audit[key] = ("accepted", 0, None, None, None)
             kept[(r["account_no"], r["entry_type"], r["amount"], r["booking_date"])].append(r)
-    return root, audit, pairs
+    return audit, pairs
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def model(request, spark):
+    root = data_root(request.param)
+    return root, *sequential(spark, root, jobs._batch(spark, root))
+
+
+def test_lookback_refresh(spark, model):
+    root, _, _ = model
+    recent = jobs._batch(spark, root).where("booking_date >= date'2026-04-01'")
+    audit, _ = sequential(spark, root, recent)
+    got = {(r.source_file, r.source_pos) for r in jobs.lookback_refresh(spark, root).collect()}
+    assert got == {k for k, v in audit.items() if v[0] == "accepted"} and got
 
 
 def test_match_verdicts(spark, model):

@@ -25,3 +25,10 @@ def test_every_uncategorised_booking_gets_a_suggestion(spark):
     todo = jobs.uncategorised_bookings(spark, root)
     assert out.count() == todo.count()
     assert out.filter((F.col("score") < 0) | (F.col("score") > 1) | F.col("suggested_category").isNull()).count() == 0
+
+
+def test_a_common_word_speaks_for_few_labels(spark):
+    ledger = jobs._ledger(spark, data_root("sf0.01"))
+    counts, labels = suggest.train(suggest.training_rows(ledger))
+    assert labels.count() > 20
+    assert counts.groupBy("token").count().agg({"count": "max"}).first()[0] <= 20
