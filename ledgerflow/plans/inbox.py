@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.plans.importing import append_new_entries
@@ -16,12 +16,12 @@ from ledgerflow.plans.store import LedgerStore
 from ledgerflow.session import stored
 from ledgerflow.schema import ENTRY_COLUMNS, INCOMING_COLUMNS, INCOMING_SCHEMA
 from ledgerflow.sources import delimited, downloads, mt940, mt940_lines, nested
+from ledgerflow.sources.large_files import read_lines
 from ledgerflow.sources.statements import DELIVERY, REJECT_COLUMNS, decode_statement_files
 
 
-def _line_format(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """MT940 files with one record per line; an entry's position is the line it begins at."""
-    entries, rejects = mt940_lines.ingest_mt940_lines(files)
+def _by_line(entries: DataFrame, rejects: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """An entry's position is the line it begins at."""
     return entries.withColumnRenamed("line_no", "source_pos"), rejects
 
 
@@ -32,16 +32,31 @@ FILE_READERS = {
     "aqb-bal": delimited.ingest_balance_export,
     "aqb6": downloads.ingest_downloads,
     "btx": mt940.ingest_mt940,
-    "mt940": _line_format,
+    "mt940": lambda files: _by_line(*mt940_lines.ingest_mt940_lines(files)),
 }
+# Formats whose files may be read as numbered lines, and so have any size.
+LINE_READERS = {
+    "csv": delimited.ingest_bank_csv,
+    "aqm": delimited.ingest_aqmoney_csv,
+    "aqb-tran": delimited.ingest_transaction_export,
+    "aqb-bal": delimited.ingest_balance_export,
+    "mt940": lambda lines: _by_line(*mt940_lines.ingest_mt940_archive(lines)),
+}
+LARGE = 256 << 20  # bytes of a file that is not held in one row
 # Download contexts carry no arrival time of their own; they are ordered
 # ahead of the statement files of the same run.
 CONTEXT_ARRIVAL = "1970-01-01 00:00:00"
 REJECT_TYPES = ["string", "timestamp", "string", "bigint", "string", "string"]
 
 
+def _placed(path: str) -> list[Column]:
+    """source_file and inbox_format of a file in an inbox folder: its path within the inbox, and what follows the last dot of its folder's name."""
+    place = F.concat_ws("/", F.slice(F.split(path, "/"), -2, 2))
+    return [place.alias("source_file"), F.substring_index(F.substring_index(place, "/", 1), ".", -1).alias("inbox_format")]
+
+
 def files_in_folders(spark: SparkSession, inbox: str, stream: bool = False, max_files: int | None = None) -> DataFrame:
-    """The files in an inbox folder's sub-folders, with their contents: source_file, inbox_format, arrived_at, content.
+    """The files in an inbox folder's sub-folders, with their contents: source_file, inbox_format, arrived_at, content, length.
 
     What follows the last dot of its sub-folder's name (``inbound.csv``) is a file's format; ``source_file`` is its path
     within the inbox, and its modification time counts as its arrival. Hidden files are left out, and so are files
@@ -52,24 +67,35 @@ def files_in_folders(spark: SparkSession, inbox: str, stream: bool = False, max_
         reader = reader.option("maxFilesPerTrigger", max_files)
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     found = reader.schema(schema).format("binaryFile").load(f"{inbox.rstrip('/')}/*/*")
-    place = F.concat_ws("/", F.slice(F.split("path", "/"), -2, 2))
-    folder = F.substring_index(place, "/", 1)
-    return found.select(place.alias("source_file"), F.substring_index(folder, ".", -1).alias("inbox_format"),
-                        F.col("modificationTime").alias("arrived_at"), "content")
+    return found.select(*_placed("path"), F.col("modificationTime").alias("arrived_at"), "content", "length")
 
 
-def read_inbox(files: DataFrame, contexts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def lines_in_folders(spark: SparkSession, inbox: str, least: int = LARGE) -> DataFrame | None:
+    """Numbered lines of the files with more than ``least`` bytes that can be read as lines, or None if there are none.
+
+    A file of another format has to fit in one row, whatever its size."""
+    large = files_in_folders(spark, inbox).where((F.col("length") > least) & F.col("inbox_format").isin(*LINE_READERS)).select("source_file").collect()
+    if not large:
+        return None
+    lines = read_lines(spark, [f"{inbox.rstrip('/')}/{row['source_file']}" for row in large])
+    return lines.select(*_placed("source_file"), "arrived_at", "line_no", "line")
+
+
+def read_inbox(files: DataFrame, contexts: DataFrame | None = None, lines: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Entries (with their file's arrival time) and rejects of every known
-    format; files of other formats are skipped. Each file is decoded once."""
+    format; files of other formats are skipped. Each file is decoded once. ``lines`` are those of files too large for a row."""
     spark = files.sparkSession
     known = files.filter(F.col("inbox_format").isin(*FILE_READERS))
-    texts = stored(decode_statement_files(known), "inbox_format")
     entries = [spark.createDataFrame([], INCOMING_SCHEMA)]
     rejects = [spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in zip(REJECT_COLUMNS, REJECT_TYPES)))]
-    for row in texts.select("inbox_format").distinct().collect():  # one row per format
-        e, r = FILE_READERS[row["inbox_format"]](texts.filter(F.col("inbox_format") == row["inbox_format"]))
-        entries.append(e.select(*INCOMING_COLUMNS))
-        rejects.append(r)
+    for parts, readers in ((decode_statement_files(known), FILE_READERS), (lines, LINE_READERS)):
+        if parts is None:
+            continue
+        parts = stored(parts, "inbox_format")
+        for row in parts.select("inbox_format").distinct().collect():  # one row per format
+            e, r = readers[row["inbox_format"]](parts.filter(F.col("inbox_format") == row["inbox_format"]))
+            entries.append(e.select(*INCOMING_COLUMNS))
+            rejects.append(r)
     if contexts is not None:
         entries.append(nested.ingest_account_context(contexts).select(*ENTRY_COLUMNS).withColumn(
             "arrived_at", F.lit(CONTEXT_ARRIVAL).cast("timestamp")))
@@ -102,7 +128,16 @@ def file_status(files: DataFrame) -> DataFrame:
     return _status_rows(files, *read_inbox(files))
 
 
-def import_inbox(files: DataFrame, contexts: DataFrame | None, store: LedgerStore, aliases: DataFrame) -> DataFrame:
+def import_folders(spark: SparkSession, inbox: str, store: LedgerStore, aliases: DataFrame, large: int = LARGE) -> DataFrame:
+    """Drain inbox folders with files of any size; see :func:`files_in_folders` and :func:`import_inbox`."""
+    files, lines = files_in_folders(spark, inbox), lines_in_folders(spark, inbox, large)
+    if lines is None:
+        return import_inbox(files, None, store, aliases)
+    small = (F.col("length") <= large) | ~F.col("inbox_format").isin(*LINE_READERS)
+    return import_inbox(files.where(small), None, store, aliases, lines)
+
+
+def import_inbox(files: DataFrame, contexts: DataFrame | None, store: LedgerStore, aliases: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """Read and validate the delivered files that this store hasn't loaded yet,
     drop entries the ledger already holds or the batch repeats, and append the rest.
 
@@ -112,11 +147,14 @@ def import_inbox(files: DataFrame, contexts: DataFrame | None, store: LedgerStor
     entries that are already stored aren't added twice."""
     history = _history(store)
     if history is not None:
-        files = files.join(history.where("status = 'loaded'").select(*DELIVERY).distinct(), DELIVERY, "left_anti")
-    entries, rejects = (stored(part) for part in read_inbox(files, contexts))
+        loaded = history.where("status = 'loaded'").select(*DELIVERY).distinct()
+        files, lines = (part if part is None else part.join(loaded, DELIVERY, "left_anti") for part in (files, lines))
+    entries, rejects = (stored(part) for part in read_inbox(files, contexts, lines))
     appended = append_new_entries(entries, store, aliases, normalised=True)
     rejects.withColumn("read_at", F.current_timestamp()).write.mode("append").parquet(f"{store.location}/quarantine")
-    _status_rows(files, entries, rejects).withColumn("read_at", F.current_timestamp()).write.mode("append").parquet(
+    delivered = [*DELIVERY, "inbox_format"]
+    seen = files.select(*delivered) if lines is None else files.select(*delivered).union(lines.select(*delivered).distinct())
+    _status_rows(seen, entries, rejects).withColumn("read_at", F.current_timestamp()).write.mode("append").parquet(
         f"{store.location}/file_status")
     return appended
 

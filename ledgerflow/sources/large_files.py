@@ -22,8 +22,9 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     Lines end with LF or CRLF. A file is UTF-8 if all its bytes are valid UTF-8, otherwise ISO-8859-1.
     A byte order mark at its start is dropped.
     """
+    name = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     raw = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_modification_time").alias("arrived_at"),
+        name.alias("source_file"), F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("place"), F.col("value").cast("binary").alias("bytes"))
     raw = stored(raw)  # places depend on how the files were dealt to tasks
     whole_file = Window.partitionBy("source_file")

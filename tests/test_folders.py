@@ -64,3 +64,20 @@ def test_counts_are_those_of_each_delivery(spark):
     files = spark.createDataFrame(rows, "source_file string, inbox_format string, arrived_at timestamp, content binary")
     assert {(r.arrived_at.day, r.status, r.entries, r.rejects) for r in inbox.file_status(files).collect()} == {
         (1, "loaded", 2, 0), (2, "failed", 3, 1)}
+
+
+def test_large_files_are_read_in_parts(spark, tmp_path):
+    lay_out(spark, f"{data_root('sf0.001')}/statement_files.parquet", tmp_path)
+    lay_out(spark, f"{data_root('sf0.001')}/mt940_files.parquet", tmp_path)
+    want = spark_rows(inbox.read_inbox(inbox.files_in_folders(spark, str(tmp_path)))[0])
+    store = LedgerStore(spark, new_run_dir(spark, "large"))
+    aliases = spark.createDataFrame([], "bank_code string, alias_code string")
+    lines = inbox.lines_in_folders(spark, str(tmp_path), 1000)
+    assert lines.select("inbox_format").distinct().count() == 4  # there is no transaction export
+    files = inbox.files_in_folders(spark, str(tmp_path))
+    small = files.where("length <= 1000 or inbox_format = 'btx'")
+    got = spark_rows(inbox.read_inbox(small, None, lines)[0])
+    assert got == want, diff(got, want)
+    inbox.import_folders(spark, str(tmp_path), store, aliases, large=1000)
+    assert inbox.latest_status(store).count() == files.count()
+    assert inbox.import_folders(spark, str(tmp_path), store, aliases, large=1000).count() == 0
