@@ -36,10 +36,11 @@ NEVER_ROLES = frozenset("alert alertdialog banner complementary contentinfo dial
 # Words in class and id names that mark what is not the article.
 NOT_ARTICLE = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies disclaimer disqus footer gdpr masthead modal nav navbar navigation newsletter notification pagination "
-    "paywall popup promo promoted promotion sidebar signup sponsor sponsored subscribe subscription toolbar widget".split())
+    "cookies disclaimer disqus footer gdpr masthead modal nav navbar navigation newsletter notice notices notification "
+    "pagination paywall popup promo promoted promotion replies reply respond response responses sidebar signup sponsor "
+    "sponsored subscribe subscription toolbar widget".split())
 # Words that also name parts of articles; they count only for elements of links or of little text.
-DOUBTFUL = frozenset("discussion menu notice notices related replies respond response responses share sharing social".split())
+DOUBTFUL = frozenset("discussion menu related share sharing social".split())
 LEAST_RATIO = 25  # characters per tag
 LAYOUT_WORDS = frozenset("has is no with without".split())  # `no-sidebar` describes the layout, not the element
 NAME_WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")

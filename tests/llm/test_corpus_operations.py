@@ -81,6 +81,23 @@ def test_names_of_sections_do_not_cost_an_article_its_text():
     assert html_text.page_text(page).split("\n") == [long.strip(), "Related work", long.strip(), long.strip()]
 
 
+def test_notices_and_reader_comments_go_however_long_they_are():
+    long = "An ordinary sentence with quite a few words in it. " * 9
+    page = f"""<article><h1>Title</h1><p>{long}</p><div class="notice"><p>{long}</p></div><section id="discussion"><p>{long}</p></section>
+    <section id="responses"><p>{long}</p></section><ol class="replies"><li>{long}</ol></article>"""
+    assert html_text.page_text(page).split("\n") == ["Title", long.strip(), long.strip()]
+
+
+def test_smoothed_ratios_tell_which_article_is_meant(monkeypatch):
+    story = "".join(f"<p>{'A sentence of the story goes here. ' * 12}</p>" for _ in range(6))
+    teasers = "".join(f"<article><h2><a href=/{i}>Story {i}</a></h2><p>Read <b>more</b></p></article>" for i in range(5))
+    page = f"<main><article><h1>Title</h1>{story}</article>{teasers}</main>"
+    text = html_text.page_text(page)
+    assert text.startswith("Title") and text.endswith("goes here.")
+    monkeypatch.setattr(html_text, "SMOOTHING", html_text.SMOOTHING * 0)  # then every block counts as content
+    assert html_text.page_text(page) != text
+
+
 def test_article_without_article_element():
     body = "".join(f"<p>{'A sentence of the story goes here. ' * 4}</p>" for _ in range(3))
     page = f"<div id=top><a href=/a>One</a><a href=/b>Two</a></div><div id=story><h2>Title</h2>{body}</div>"
