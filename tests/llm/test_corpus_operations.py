@@ -339,6 +339,32 @@ def test_a_name_above_its_address_is_generalised_in_every_text(spark):
     assert all(clean[i] == t for i, t in rows[21:])
 
 
+def test_ordinary_rare_words_of_a_text_with_an_address_stay(spark):
+    """Made-up names and addresses; every text has many words that no other one holds."""
+    def own(i):
+        return " ".join("w" + "".join(chr(97 + int(d)) for d in f"{i:04}{k:03}") for k in range(40))
+    names = {i: "Quill" + chr(97 + i) * 3 for i in range(6)}
+    rows = [(i, f"{own(i)} of the day write to {name} at mail{i}@host.example at noon in the {own(i + 5000)}") for i, name in names.items()]
+    rows += [(100 + k, rows[0][1]) for k in range(20)]  # copies prove nothing
+    rows += [(i, f"write to the room of the day at noon in the {own(i)}") for i in range(1000, 2000)]
+    clean = {r["doc_id"]: r["text"] for r in personal_data.without_personal_data(
+        spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert clean == {i: re.sub(r"Quill\w+ at mail\d@host.example", "[TERM] at [EMAIL]", t) for i, t in rows}
+
+
+def test_a_text_with_very_many_values(spark):
+    values = [f"10.{i // 65536}.{i // 256 % 256}.{i % 256}" for i in range(100_000)]
+    frame = spark.createDataFrame([(1, "é ".join(values) + " end"), (2, "")], "doc_id bigint, text string")
+    spans = {r["doc_id"]: r["spans"] for r in personal_data.personal_data_report(frame).collect()}
+    at, expected = 0, []
+    for value in values:
+        expected.append(f"ip:{at}:{at + len(value)}")
+        at += len(value) + 2
+    assert spans == {1: ",".join(expected), 2: ""}
+    clean = {r["doc_id"]: r["text"] for r in personal_data.without_personal_data(frame).collect()}
+    assert clean == {1: "é ".join(["[IP]"] * len(values)) + " end", 2: ""}
+
+
 # Tokens ---------------------------------------------------------------------------
 
 @pytest.fixture(scope="module")
