@@ -27,8 +27,9 @@ DIMENSIONS = 1024
 SYMBOLS = 64            # 0 stands for everything between words, 1 to 26 for a to z, the rest for other letters
 TEXTS_PER_LANGUAGE = 5000
 UNKNOWN = "und"
-LEAST_LIKENESS = 0.05   # chance alone gives about 0.03; below, a text is in none of the learned languages
-SHORT_TEXT = 200        # characters; a shorter text has too few letters to be told from chance
+LEAST_LIKENESS = 0.08   # of a long text to its own language, before chance
+CHANCE = DIMENSIONS ** -0.5  # by which a cosine may be too small by chance alone
+FULL_LENGTH = 300       # characters from which on a text's likeness to its own language grows little
 
 
 @lru_cache(maxsize=1)
@@ -151,11 +152,15 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 def keep_known_languages(docs: DataFrame, least: float = LEAST_LIKENESS) -> DataFrame:
     """The documents written in a learned language.
 
-    Texts without letters go, and texts, unless short, whose profile is like no prototype.
+    Texts without letters go, and texts whose profile is like no prototype. The
+    likeness of a text to its own language grows with its length n as
+    sqrt(n / (n + FULL_LENGTH)), and so does the likeness that is asked of it, less
+    what chance may take away.
     Expects doc_id, text and lang; all columns are kept, lang as it was.
     """
     ship_package(docs.sparkSession)
     language = predictor(docs.sparkSession, learn_prototypes(docs.where(~held_out())))
     judged = docs.select(F.struct("*").alias("row"), language("text").alias("p"))
+    length = F.length("row.text")
     return judged.where((F.col("p.lang_pred") != UNKNOWN) & (
-        (F.col("p.score") >= least) | (F.length("row.text") < SHORT_TEXT))).select("row.*")
+        F.col("p.score") >= least * F.sqrt(length / (length + FULL_LENGTH)) - CHANCE)).select("row.*")

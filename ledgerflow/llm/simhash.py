@@ -173,12 +173,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The documents with the smallest doc_id of each near-duplicate group; those without an id stay.
+    """One document of each near-duplicate group: the smallest doc_id, those without an id last.
 
-    Expects ``doc_id`` and ``text``; rows that repeat an id count as one document.
+    Expects ``doc_id`` and ``text``. Of different texts that share an id, the one with
+    the smallest hash counts as first, so reruns keep the same document.
     """
-    groups = near_duplicate_groups(docs, shingle=shingle, distance=distance)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    whole = docs.select("doc_id", F.struct("*").alias("row"))
-    kept = whole.join(first, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
-    return kept.select("row.*").union(whole.where("doc_id is null").select("row.*"))
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"),
+                   F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
+    groups = near_duplicate_groups(docs.select(key.alias("key"), "text"), "key", shingle=shingle, distance=distance)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept")).distinct()
+    whole = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    return whole.join(first, F.col("key") == F.col("kept"), "left_semi").dropDuplicates(["key"]).select("row.*")

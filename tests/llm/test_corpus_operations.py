@@ -192,6 +192,15 @@ def test_index_finds_every_link(spark, node_limit):
     assert pairs(full) == pairs(group)
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    texts = ["the house by the water " * 9, "bread with this and that " * 9, "all were from here " * 9]
+    rows = [(1, texts[0]), (1, texts[1]), (2, texts[1]), (None, texts[0]), (None, texts[2]), (None, texts[2]), (3, texts[1])]
+    frame = spark.createDataFrame([(*r, "x") for r in rows], "doc_id bigint, text string, key string")
+    kept = simhash.keep_one_of_each_group(frame)
+    assert kept.columns == frame.columns
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter([(1, texts[0]), (1, texts[1]), (None, texts[2])])
+
+
 def test_components_of_a_chain_and_no_links(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(100, 160)] + [(5, 5), (7, 3)], "a bigint, b bigint")
     got = {r["node"]: r["component"] for r in connected_components(chain).collect()}
@@ -402,6 +411,16 @@ def test_held_out_languages_are_recognised(docs):
     assert all(0 <= r["score"] <= 1 for r in got)
 
 
+def test_texts_like_no_language_go_at_every_length(spark, docs):
+    rng = random.Random(8)
+    noise = [" ".join("".join(rng.choice("qxzjkvw") for _ in range(5)) for _ in range(n)) for n in (100, 400, 3000)]
+    rows = [(1000 + i, text, None) for i, text in enumerate(noise)] + [
+        (2000 + n, sentence(rng, "en", n), None) for n in (3, 10, 30, 45, 300)]
+    labelled = docs.where("doc_id < 120").select("doc_id", "text", "lang")
+    kept = language_id.keep_known_languages(labelled.union(spark.createDataFrame(rows, labelled.schema)))
+    assert {r["doc_id"] for r in kept.where("doc_id >= 1000").collect()} == {2003, 2010, 2030, 2045, 2300}
+
+
 # Vectors --------------------------------------------------------------------------
 
 def test_neighbours_against_brute_force(spark):
