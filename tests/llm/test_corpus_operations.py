@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -289,6 +290,21 @@ def test_written_shards_hold_every_document_in_slot_order(spark, docs, tmp_path)
     assert back.select("shard").distinct().count() == 4
 
 
+def test_shards_hold_whole_documents_also_repeated_ones_and_are_what_is_reported(spark, docs, tmp_path):
+    back = sharding.write_shards(docs, str(tmp_path / "shards"), 4)
+    whole = docs.columns
+    assert sorted(map(str, back.select(*whole).collect())) == sorted(map(str, docs.collect()))
+    report = sharding.shard_documents(docs, 4)
+    files = report.inputFiles()
+    assert {f.split("/")[-2] for f in files} == {f"shard={i}" for i in range(4)}
+    for file in files:
+        slots = [r["slot"] for r in spark.read.parquet(file).collect()]
+        assert slots == sorted(slots)
+    held = {(r["shard"], r["slot"]): r["text"] or "" for r in back.collect()}
+    assert {(r["shard"], r["slot"]): (r["size"], r["text_crc32"]) for r in report.collect()} == {
+        place: (len(text.encode()) + 8, zlib.crc32(text.encode())) for place, text in held.items()}
+
+
 # Personal data --------------------------------------------------------------------
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
