@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.ids import assign_ids
-from ledgerflow.operators.matching import surviving_entries
+from ledgerflow.operators.matching import sought_entries, surviving_entries
 from ledgerflow.operators.annotations import apply_annotations, upsert_cash_entries
 from ledgerflow.operators.normalise import distinct_deliveries, prepared_batch
 from ledgerflow.plans.store import LedgerStore
@@ -25,10 +25,10 @@ def to_ledger_rows(entries: DataFrame, first_id: int) -> DataFrame:
 
 
 def plan_append(incoming: DataFrame, ledger: DataFrame, aliases: DataFrame, first_id: int,
-                normalised: bool = False) -> DataFrame:
-    """The rows an import would append, without writing them."""
+                normalised: bool = False, clustered: bool = False) -> DataFrame:
+    """The rows an import would append, without writing them. A ledger ``clustered`` by what matching compares stays where it lies."""
     batch = stored(distinct_deliveries(incoming) if normalised else prepared_batch(incoming))
-    return to_ledger_rows(surviving_entries(batch, ledger, aliases), first_id)
+    return to_ledger_rows(surviving_entries(batch, ledger if clustered else sought_entries(batch, ledger), aliases), first_id)
 
 
 def append_new_entries(incoming: DataFrame, store: LedgerStore, aliases: DataFrame, normalised: bool = False) -> DataFrame:
@@ -37,7 +37,7 @@ def append_new_entries(incoming: DataFrame, store: LedgerStore, aliases: DataFra
 
     Returns the appended rows (empty when everything was already stored)."""
     ledger = store.read()
-    rows = plan_append(incoming, ledger, aliases, store.max_entry_id() + 1, normalised)
+    rows = plan_append(incoming, ledger, aliases, store.max_entry_id() + 1, normalised, store.clustered)
     published = store.publish(rows)
     if published is None:
         return rows.limit(0)

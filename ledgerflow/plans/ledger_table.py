@@ -76,6 +76,8 @@ class LedgerTable(LedgerStore):
     the stored rows back. A name that stood for a ledger at another location then stands for this one. ``buckets`` is fixed when the table is first created and should grow with the ledger.
     """
 
+    clustered = True
+
     def __init__(self, spark: SparkSession, name: str, location: str, buckets: int = 64):
         super().__init__(spark, location)
         self.name, self.rows, self.buckets = name, f"{name}_rows", buckets

@@ -27,6 +27,8 @@ def _number(path: str) -> int:
 
 
 class LedgerStore:
+    clustered = False  # by what duplicate matching compares
+
     def __init__(self, spark: SparkSession, location: str, base: list[str] | None = None):
         self.spark = spark
         self.location = location.rstrip("/")

@@ -1,9 +1,5 @@
-import datetime as dt
-from decimal import Decimal
-
 import pytest
 
-from ledgerflow.schema import INCOMING_SCHEMA, LEDGER_COLUMNS, LEDGER_SCHEMA
 from ledgerflow.session import build_session
 
 
@@ -14,36 +10,3 @@ def spark(tmp_path_factory):
                                    "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))})
     yield session
     session.stop()
-
-
-def ledger_row(**values):
-    """A ledger row with NULL for every field not given."""
-    row = {c: None for c in LEDGER_COLUMNS}
-    row.update(values)
-    for key in ("booking_date", "value_date", "corrected_date"):
-        if isinstance(row[key], str):
-            row[key] = dt.date.fromisoformat(row[key])
-    if isinstance(row["amount"], (str, int, float)):
-        row["amount"] = Decimal(str(row["amount"])).quantize(Decimal("0.01"))
-    return tuple(row[c] for c in LEDGER_COLUMNS)
-
-
-def ledger_frame(spark, rows):
-    return spark.createDataFrame([ledger_row(**r) for r in rows], LEDGER_SCHEMA)
-
-
-def incoming_frame(spark, rows):
-    names = [f.name for f in INCOMING_SCHEMA.fields]
-    out = []
-    for r in rows:
-        row = {c: None for c in names}
-        row.update(r)
-        for key in ("booking_date", "value_date"):
-            if isinstance(row[key], str):
-                row[key] = dt.date.fromisoformat(row[key])
-        if isinstance(row["amount"], (str, int, float)):
-            row["amount"] = Decimal(str(row["amount"])).quantize(Decimal("0.01"))
-        if row["arrived_at"] is None:
-            row["arrived_at"] = dt.datetime(2026, 7, 1, 0, 0, 0)
-        out.append(tuple(row[c] for c in names))
-    return spark.createDataFrame(out, INCOMING_SCHEMA)

@@ -1,4 +1,4 @@
-"""Helpers for comparing job results with DuckDB statements over the same tables."""
+"""Helpers for making up ledger rows, and for comparing job results with DuckDB statements over the same tables."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from collections import Counter
 
 import duckdb
 
+from ledgerflow.schema import INCOMING_SCHEMA, LEDGER_COLUMNS, LEDGER_SCHEMA
+
 TABLES = ["ledger_entries", "incoming_entries", "statement_files", "account_contexts", "legacy_bookings",
           "legacy_text_lines", "annotation_edits", "cash_rows", "watched_accounts", "bank_aliases",
           "category_budgets", "branch_entries", "bank_successions"]
@@ -63,3 +65,36 @@ def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return f"only in job: {only_a}\nonly in sql: {only_b}"
+
+
+def ledger_row(**values):
+    """A ledger row with NULL for every field not given."""
+    row = {c: None for c in LEDGER_COLUMNS}
+    row.update(values)
+    for key in ("booking_date", "value_date", "corrected_date"):
+        if isinstance(row[key], str):
+            row[key] = dt.date.fromisoformat(row[key])
+    if isinstance(row["amount"], (str, int, float)):
+        row["amount"] = decimal.Decimal(str(row["amount"])).quantize(decimal.Decimal("0.01"))
+    return tuple(row[c] for c in LEDGER_COLUMNS)
+
+
+def ledger_frame(spark, rows):
+    return spark.createDataFrame([ledger_row(**r) for r in rows], LEDGER_SCHEMA)
+
+
+def incoming_frame(spark, rows):
+    names = [f.name for f in INCOMING_SCHEMA.fields]
+    out = []
+    for r in rows:
+        row = {c: None for c in names}
+        row.update(r)
+        for key in ("booking_date", "value_date"):
+            if isinstance(row[key], str):
+                row[key] = dt.date.fromisoformat(row[key])
+        if isinstance(row["amount"], (str, int, float)):
+            row["amount"] = decimal.Decimal(str(row["amount"])).quantize(decimal.Decimal("0.01"))
+        if row["arrived_at"] is None:
+            row["arrived_at"] = dt.datetime(2026, 7, 1, 0, 0, 0)
+        out.append(tuple(row[c] for c in names))
+    return spark.createDataFrame(out, INCOMING_SCHEMA)

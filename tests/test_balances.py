@@ -3,8 +3,8 @@ small hand-built account."""
 
 from decimal import Decimal
 
-from conftest import ledger_frame
 from ledgerflow.operators import balances, digest
+from support import ledger_frame
 
 ACCOUNT = dict(account_no="0000004711", bank_code="10000000", currency="EUR")
 ROWS = [

@@ -2,8 +2,8 @@
 
 from decimal import Decimal
 
-from conftest import ledger_frame
 from ledgerflow.operators import categories
+from support import ledger_frame
 
 BASE = dict(account_no="0000004711", bank_code="10000000", currency="EUR", entry_type="B",
             booking_date="2024-03-01")

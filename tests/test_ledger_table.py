@@ -2,13 +2,12 @@
 
 import pytest
 
-from conftest import incoming_frame, ledger_frame
 from ledgerflow import jobs
 from ledgerflow.operators import balances, categories, digest, matching, normalise, reports
 from ledgerflow.plans.importing import append_new_entries
 from ledgerflow.plans.ledger_table import LedgerTable
 from ledgerflow.session import new_run_dir, stored
-from support import data_root, diff, spark_rows
+from support import data_root, diff, incoming_frame, ledger_frame, spark_rows
 
 
 @pytest.fixture(scope="module")

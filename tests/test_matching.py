@@ -5,11 +5,11 @@ import decimal
 
 import pytest
 
-from conftest import incoming_frame, ledger_frame
 from ledgerflow.operators import matching, normalise
 from ledgerflow.plans.importing import append_new_entries
 from ledgerflow.plans.store import LedgerStore
 from ledgerflow.session import new_run_dir
+from support import incoming_frame, ledger_frame
 
 STORED = dict(entry_id=1, account_no="0000004711", bank_code="70020270", entry_type="B",
               booking_date="2024-03-04", value_date="2024-03-06", currency="EUR", amount="-25.00",

@@ -4,13 +4,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import ledger_frame
 from ledgerflow import jobs
 from ledgerflow.operators import forecast, successions
 from ledgerflow.plans.merging import merge_ledger
 from ledgerflow.plans.store import LedgerStore
 from ledgerflow.session import new_run_dir
-from support import data_root, diff, duck_rows, spark_rows
+from support import data_root, diff, duck_rows, ledger_frame, spark_rows
 
 ROW = dict(account_no="0000000001", bank_code="10000000", entry_type="B", booking_date="2024-01-02", currency="EUR", amount="5")
 

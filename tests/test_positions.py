@@ -2,10 +2,9 @@
 
 import datetime as dt
 
-from conftest import ledger_frame
 from ledgerflow import jobs
 from ledgerflow.operators import balances, positions
-from support import data_root
+from support import data_root, ledger_frame
 
 
 def test_overdrawn_periods_of_one_account(spark):

@@ -4,8 +4,8 @@ import datetime as dt
 import statistics
 from collections import defaultdict
 
-from conftest import ledger_frame
 from ledgerflow.operators.recurring import GRACE_DAYS, INTERVALS, MIN_DATES, recurring_payments
+from support import ledger_frame
 
 
 def _add_months(d: dt.date, months: int) -> dt.date:

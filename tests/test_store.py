@@ -1,11 +1,10 @@
 """Edits, cash rows and imports that last in a ledger store."""
 
-from conftest import incoming_frame, ledger_frame
 from ledgerflow import jobs
 from ledgerflow.plans.importing import append_new_entries, update_ledger
 from ledgerflow.plans.store import LedgerStore
 from ledgerflow.session import new_run_dir
-from support import data_root
+from support import data_root, incoming_frame, ledger_frame
 
 ROW = dict(account_no="0000000001", bank_code="10000000", entry_type="B", booking_date="2024-01-02", currency="EUR", amount="5")
 

@@ -4,10 +4,9 @@ import datetime as dt
 import random
 from collections import defaultdict
 
-from conftest import ledger_frame
 from ledgerflow import jobs
 from ledgerflow.operators import transfers
-from support import canon, data_root, duck_rows, spark_rows
+from support import canon, data_root, duck_rows, ledger_frame, spark_rows
 
 
 def choose(rows):
