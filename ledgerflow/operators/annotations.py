@@ -8,10 +8,13 @@ the cash pseudo-account.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import is_cash_account
+from ledgerflow.functions.key_bits import mark_partners
 from ledgerflow.operators.ids import assign_ids
 from ledgerflow.schema import ANNOTATION_COLUMNS, LEDGER_COLUMNS, LEDGER_SCHEMA
 
@@ -25,9 +28,10 @@ def latest_edits(edits: DataFrame) -> DataFrame:
 
 def apply_annotations(ledger: DataFrame, edits: DataFrame) -> DataFrame:
     """One row per ledger row with the latest edit applied (NULLs included);
-    edits naming unknown entries are ignored."""
-    latest = latest_edits(edits)
-    joined = ledger.join(latest, "entry_id", "left")
+    edits naming unknown entries are ignored. Rows without an edit stay where they are."""
+    key = F.xxhash64("entry_id")
+    marked = mark_partners(ledger, [key], edits.select(key.alias("key")), "maybe_edited")
+    joined = marked.where("maybe_edited").join(latest_edits(edits), "entry_id", "left")
     has_edit = F.col("edit").isNotNull()
     cols = []
     for name in LEDGER_COLUMNS:
@@ -35,7 +39,7 @@ def apply_annotations(ledger: DataFrame, edits: DataFrame) -> DataFrame:
             cols.append(F.when(has_edit, F.col("edit")[name]).otherwise(F.col(name)).alias(name))
         else:
             cols.append(F.col(name))
-    return joined.select(*cols)
+    return marked.where("not maybe_edited").select(*LEDGER_COLUMNS).unionByName(joined.select(*cols))
 
 
 CASH_COLUMNS = ["account_no", "bank_code", "entry_type", "booking_date", "value_date", "currency", "amount",
@@ -72,8 +76,9 @@ def upsert_cash_entries(ledger: DataFrame, cash_rows: DataFrame) -> DataFrame:
     max_id = ledger.agg(F.max("entry_id")).first()[0] or 0
     order = ["entered_at"] + [F.col(c).cast("string") for c in CASH_COLUMNS]
     inserted = _as_ledger_row(assign_ids(inserts.drop("entry_id"), order, max_id + 1))
-    kept = ledger.join(latest.select("entry_id"), "entry_id", "left_anti")
-    return kept.select(*LEDGER_COLUMNS).unionByName(replaced).unionByName(inserted)
+    is_cash = F.coalesce(is_cash_account("account_no"), F.lit(False))
+    kept = ledger.where(is_cash).join(latest.select("entry_id"), "entry_id", "left_anti")
+    return reduce(DataFrame.unionByName, [ledger.where(~is_cash).select(*LEDGER_COLUMNS), kept.select(*LEDGER_COLUMNS), replaced, inserted])
 
 
 APPLY_ANNOTATIONS_SQL = """

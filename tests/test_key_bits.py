@@ -3,8 +3,8 @@
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import key_bits
-from ledgerflow.operators import matching
-from support import incoming_frame
+from ledgerflow.operators import annotations, matching
+from support import incoming_frame, ledger_frame
 
 
 def test_no_row_with_a_partner_is_missed_and_few_others_are_marked(spark):
@@ -18,6 +18,16 @@ def test_no_row_with_a_partner_is_missed_and_few_others_are_marked(spark):
     assert key_bits.mark_partners(rows, [F.xxhash64("id")], keys.limit(0), "found").where("found").count() == 0
 
 
+def test_edits_reach_their_rows_and_leave_all_others_in_place(spark):
+    ledger = ledger_frame(spark, [{"entry_id": i, "account_no": "1", "amount": i, "category": "old"} for i in range(500)])
+    edits = spark.createDataFrame([(1, 7, "new"), (2, 7, None), (3, 9, "new"), (4, 999, "new")], "edit_id long, entry_id long, category string").select(
+        "*", F.current_timestamp().alias("edited_at"), F.lit(None).cast("date").alias("corrected_date"),
+        F.lit(None).cast("array<struct<category:string,amount:decimal(11,2)>>").alias("splits"))
+    edited = annotations.apply_annotations(ledger, edits)
+    assert {r["entry_id"]: r["category"] for r in edited.collect()} == {i: "old" for i in range(500)} | {7: None, 9: "new"}
+    assert "Union" in edited._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_only_contested_deliveries_are_compared(spark, monkeypatch):
     aliases = spark.createDataFrame([], "bank_code string, alias_code string")
     day = {"source_file": "f", "account_no": "1", "entry_type": "B", "booking_date": "2026-01-01"}
