@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import key_bits
-from ledgerflow.operators import annotations, matching
+from ledgerflow.operators import annotations, matching, suggest
 from support import incoming_frame, ledger_frame
 
 
@@ -40,3 +40,16 @@ def test_only_contested_deliveries_are_compared(spark, monkeypatch):
     kept = matching.dedupe_batch(incoming_frame(spark, rows), aliases)
     assert {r["source_pos"] for r in kept.collect()} == {*range(300), 301}
     assert 4 <= compared[0] < 150
+
+
+def test_suggestions_regroup_the_bookings_once(spark):
+    rows = [{"entry_id": i, "entry_type": "B", "amount": -1 - i, "party_name1": f"SHOP {i % 3}", "category": f"c{i % 3}" if i < 30 else None} for i in range(40)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = suggest.suggest_categories(ledger_frame(spark, rows))
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert {r["entry_id"]: r["suggested_category"] for r in out.collect()} == {i: f"c{i % 3}" for i in range(30, 40)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning(entry_id") == 1
