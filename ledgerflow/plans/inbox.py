@@ -66,7 +66,11 @@ def files_in_folders(spark: SparkSession, inbox: str, stream: bool = False, max_
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    found = reader.schema(schema).format("binaryFile").load(f"{inbox.rstrip('/')}/*/*")
+    # Spark looks up every path that a pattern matches on its own, so the pattern names the sub-folders, not their files.
+    found = reader.schema(schema).format("binaryFile").option("recursiveFileLookup", "true").load(f"{inbox.rstrip('/')}/*")
+    root = spark._jvm.org.apache.hadoop.fs.Path(inbox)
+    above = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toString().rstrip("/").count("/")
+    found = found.where((F.size(F.split("path", "/")) - 1 - above).isin(2, 3))
     return found.select(*_placed("path"), F.col("modificationTime").alias("arrived_at"), "content", "length")
 
 

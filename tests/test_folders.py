@@ -36,6 +36,19 @@ def test_folders_give_the_entries_of_the_table(spark, tmp_path):
     assert {f for f, s in status.items() if s == "skipped"} == {"inbound.manual/note.txt", "inbound.xyz/what.bin"}
 
 
+def test_many_files_are_found_without_a_task_for_each(spark, tmp_path):
+    for place in ["loose", *(f"inbound.csv/f{i}" for i in range(40))]:  # made up for this test
+        (tmp_path / place).parent.mkdir(exist_ok=True)
+        (tmp_path / place).write_text("x\n")
+    spark.sparkContext.setJobGroup("lookup", "files in folders")
+    try:
+        found = inbox.files_in_folders(spark, str(tmp_path))
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("lookup")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {r.source_file for r in found.select("source_file").collect()} == {f"inbound.csv/f{i}" for i in range(40)}
+
+
 def test_files_are_imported_as_they_arrive(spark, tmp_path):
     # Files made up for this test.
     line = "1;70020270;01.07.2026;1,00;EUR;{}.07.2026;;1;text;2,00;EUR\n"
