@@ -17,6 +17,8 @@ from ledgerflow.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
 from ledgerflow.sources.tables import check_ledger_shape
 
 CLUSTER = ["account_no", "entry_type", "amount", "booking_date"]
+MAX_FILES = 10_000  # of a first filling whose rows go straight from where they are read into their buckets
+MAX_WRITERS = 256  # files that a task writes at once
 
 # The report views; {ledger} is the name of the ledger.
 CATEGORY_VIEW = """
@@ -95,7 +97,7 @@ class LedgerTable(LedgerStore):
                        f"CLUSTERED BY ({', '.join(CLUSTER)}) INTO {self.buckets} BUCKETS LOCATION '{fs.makeQualified(root)}'")
         self._refresh()
         if first is not None and self._newest() is None:
-            self.publish(first)
+            self.publish(first, gathered=first.rdd.getNumPartitions() * self.buckets > MAX_FILES)
         views = {self.name: f"SELECT {', '.join(LEDGER_COLUMNS)} FROM {self.rows} WHERE version = (SELECT max(version) FROM {self.rows})"}
         views |= {f"{self.name}_{suffix}": text.format(ledger=self.name) for suffix, text in REPORT_VIEWS.items()}
         for view, text in views.items():
@@ -124,13 +126,21 @@ class LedgerTable(LedgerStore):
         version = (self._newest() or (0, 0))[0]
         return check_ledger_shape(self.spark.table(self.rows).where(F.col("version") == version).drop("version", "batch"))
 
-    def publish(self, rows: DataFrame, whole: bool = False) -> str | None:
+    def publish(self, rows: DataFrame, whole: bool = False, gathered: bool = True) -> str | None:
         """Adds rows as one new batch, or as the whole ledger's new version, with one rename; returns the folder, or None if there are none.
 
-        A batch is written once, clustered like the table, before the rename makes it visible.
+        A batch is written once, clustered like the table, before the rename makes it visible. Rows of a bucket are ``gathered``
+        into one file; otherwise each task writes a file for each bucket, and no row is moved.
         """
         staging, name = f"{self.location}/staging-{uuid.uuid4().hex}", f"{self.rows}_{uuid.uuid4().hex[:8]}"
-        rows.select(*LEDGER_COLUMNS).repartition(self.buckets, *CLUSTER).write.bucketBy(self.buckets, *CLUSTER).option("path", staging).saveAsTable(name)
+        rows = rows.select(*LEDGER_COLUMNS)
+        conf, writers = rows.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+        before = conf.get(writers)
+        conf.set(writers, min(self.buckets, MAX_WRITERS))  # so tasks don't sort their rows by bucket first
+        try:
+            (rows.repartition(self.buckets, *CLUSTER) if gathered else rows).write.bucketBy(self.buckets, *CLUSTER).option("path", staging).saveAsTable(name)
+        finally:
+            conf.set(writers, before)
         empty = self.spark.table(name).isEmpty()
         self.spark.sql(f"DROP TABLE {name}")  # the files stay
         if empty:

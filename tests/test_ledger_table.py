@@ -4,6 +4,7 @@ import pytest
 
 from ledgerflow import jobs
 from ledgerflow.operators import balances, categories, digest, matching, normalise, reports
+from ledgerflow.plans import ledger_table
 from ledgerflow.plans.importing import append_new_entries
 from ledgerflow.plans.ledger_table import LedgerTable
 from ledgerflow.session import new_run_dir, stored
@@ -72,3 +73,17 @@ def test_imports_and_new_versions(spark):
     spark.sql("DROP TABLE small_rows")
     LedgerTable(spark, "small", made.location, buckets=2).create()  # a catalog that has forgotten the ledger
     assert spark.table("small").count() == 1
+
+
+def test_first_rows_are_written_where_they_are_read(spark, monkeypatch):
+    rows = ledger_frame(spark, [dict(entry_id=i, account_no=f"{i:010}", entry_type="B", booking_date="2024-01-02", amount=i) for i in range(300)])
+    for most, files in ((10_000, 3 * 2), (5, 2)):  # each of three tasks writes into both buckets, or a shuffle gathers each bucket
+        monkeypatch.setattr(ledger_table, "MAX_FILES", most)
+        made = LedgerTable(spark, f"filled_{files}", new_run_dir(spark, "table"), buckets=2)
+        names = made.create(rows.repartition(3))
+        assert len(spark.read.parquet(*made.batch_paths()).inputFiles()) == files
+        keys = made.read().groupBy(*ledger_table.CLUSTER).count()
+        assert "Exchange" not in keys._jdf.queryExecution().executedPlan().toString() and keys.count() == 300
+        for name in reversed(names):
+            spark.sql(f"DROP VIEW {name}")
+        spark.sql(f"DROP TABLE {made.rows}")
