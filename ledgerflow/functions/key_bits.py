@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.session import stored
+
 BITS_PER_KEY = 8
 WORDS = 16  # of 64 bits, in one row of the table
 MAX_KEYS = 100_000_000
@@ -37,3 +39,16 @@ def mark_partners(rows: DataFrame, hashes: list[Column], keys: DataFrame, flag:
         rows = rows.withColumn(f"_group{i}", group).join(F.broadcast(table.toDF(f"_group{i}", f"_words{i}")), f"_group{i}", "left")
         found = found | F.coalesce(F.getbit(F.get(f"_words{i}", word), bit) == 1, F.lit(False))
     return rows.withColumn(flag, found).drop(*[f"_{part}{i}" for i in range(len(hashes)) for part in ("group", "words")])
+
+
+def repeated_keys(keys: DataFrame) -> DataFrame:
+    """Those of a frame of one column of hashes that occur more than once."""
+    key = keys.columns[0]
+    return stored(keys.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key))
+
+
+def without_copies(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """One row of those that are equal in ``columns``, like ``dropDuplicates``; only rows that may have a copy are moved. ``rows`` is read several times."""
+    key = F.xxhash64(*columns)
+    marked = mark_partners(rows, [key], repeated_keys(rows.select(key.alias("key"))), "copied")
+    return marked.where("not copied").drop("copied").unionByName(marked.where("copied").drop("copied").dropDuplicates(columns))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.key_bits import without_copies
 from ledgerflow.operators.ids import assign_ids
 from ledgerflow.operators.matching import sought_entries, surviving_entries
 from ledgerflow.operators.annotations import apply_annotations, upsert_cash_entries
-from ledgerflow.operators.normalise import distinct_deliveries, prepared_batch
+from ledgerflow.operators.normalise import normalise_entries
 from ledgerflow.plans.store import LedgerStore
 from ledgerflow.session import stored
-from ledgerflow.schema import ANNOTATION_FIELDS, ARRIVAL_ORDER, LEDGER_COLUMNS
+from ledgerflow.schema import ANNOTATION_FIELDS, ARRIVAL_ORDER, DELIVERY_KEY, LEDGER_COLUMNS
 
 
 def to_ledger_rows(entries: DataFrame, first_id: int) -> DataFrame:
@@ -27,7 +28,7 @@ def to_ledger_rows(entries: DataFrame, first_id: int) -> DataFrame:
 def plan_append(incoming: DataFrame, ledger: DataFrame, aliases: DataFrame, first_id: int,
                 normalised: bool = False, clustered: bool = False) -> DataFrame:
     """The rows an import would append, without writing them. A ledger ``clustered`` by what matching compares stays where it lies."""
-    batch = stored(distinct_deliveries(incoming) if normalised else prepared_batch(incoming))
+    batch = stored(without_copies(incoming if normalised else normalise_entries(incoming), DELIVERY_KEY))
     return to_ledger_rows(surviving_entries(batch, ledger if clustered else sought_entries(batch, ledger), aliases), first_id)
 
 

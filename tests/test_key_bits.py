@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import key_bits
 from ledgerflow.operators import annotations, matching, suggest
+from ledgerflow.plans import importing
+from ledgerflow.session import stored
 from support import incoming_frame, ledger_frame
 
 
@@ -53,3 +55,22 @@ def test_suggestions_regroup_the_bookings_once(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.count("Exchange hashpartitioning(entry_id") == 1
+
+
+def test_only_rows_that_may_have_a_copy_are_moved(spark):
+    row = {"account_no": "1", "entry_type": "B", "booking_date": "2026-01-01"}
+    places = [("f", i) for i in range(500)] + [("f", 7), ("f", 7), (None, 1), (None, 1), ("f", None), ("f", None)]
+    rows = incoming_frame(spark, [{**row, "source_file": file, "source_pos": pos, "amount": pos or 0} for file, pos in places])
+    kept = key_bits.without_copies(rows, ["source_file", "source_pos"])
+    assert kept.columns == rows.columns
+    assert sorted(map(str, kept.select("source_file", "source_pos").collect())) == sorted(map(str, rows.select("source_file", "source_pos").distinct().collect()))
+
+
+def test_import_leaves_deliveries_without_copies_in_place(spark, monkeypatch):
+    row = {"source_file": "f", "account_no": "1", "entry_type": "B", "booking_date": "2026-01-01"}
+    new = incoming_frame(spark, [{**row, "source_pos": i, "amount": i} for i in [*range(300), 5]])
+    batches = []
+    monkeypatch.setattr(importing, "stored", lambda rows: batches.append(rows) or stored(rows))
+    added = importing.plan_append(new, ledger_frame(spark, []), spark.createDataFrame([], "bank_code string, alias_code string"), 1)
+    assert added.count() == 300
+    assert "Union" in batches[0]._jdf.queryExecution().optimizedPlan().toString()

@@ -228,3 +228,8 @@ def test_a_line_with_very_many_quotes_stops_nothing(spark):
     assert entries.where("entry_type = 'B'").count() == 3
     assert [r.reason for r in rejects.sort("position").collect()] == ["open quote", "no account"]
     assert entries.where("purpose[0] = 'a;b'").count() == 2
+
+
+def test_bank_csv_records_are_moved_once(spark):
+    entries, _ = delimited.ingest_bank_csv(spark.createDataFrame([], STATEMENT_FILES_SCHEMA))
+    assert entries._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
